@@ -29,4 +29,4 @@ def min_history_filter(df: DataFrame, k: int = MIN_HISTORY, key: str = COUNTRY)
     """Keep rows of countries with at least ``k`` rows; others go whole."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     keep = counts.where(F.col("_n") >= F.lit(int(k))).select(key)
-    return df.join(keep, key, "left_semi")
+    return df.join(keep, key, "left_semi").select(*df.columns)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -122,9 +123,9 @@ def exact_quantile(df: DataFrame, column: str, q: float) -> Quantile:
     n = int(_values(df, column).count())
     if n == 0:
         return Quantile(None, 0)
-    p = q * (n - 1)
+    p = Fraction(str(q)) * (n - 1)
     i = math.floor(p)
-    f = p - i
+    f = float(p - i)
     ranks = [i] if f == 0 or i + 1 >= n else [i, i + 1]
     vals = order_statistics(df, column, ranks, n)
     if len(vals) == 1:

@@ -29,7 +29,15 @@ from fxpanel.operators.series import PIPELINE_TIE_ORDER, order_columns, has_seri
 from fxpanel.operators.splitting import research_split_order
 from fxpanel.operators.splitting import split_global as global_split
 from fxpanel.operators.splitting import split_per_series as per_series_split
-from fxpanel.plans.panel import concat_frames, panel_threshold, raw_batch, volatile_panel
+from fxpanel.plans.panel import (
+    PANEL_AND_BATCH_SQL,
+    VOLATILE_DAYS_SQL,
+    VOLATILITY_QUANTILE_SQL,
+    concat_frames,
+    panel_threshold,
+    raw_batch,
+    volatile_panel,
+)
 from fxpanel.session import new_run_folder
 from fxpanel.sources import tables
 from fxpanel.spec import LAGS, MIN_HISTORY, PIPELINE_LAGGED, PIPELINE_RENAMES, RESEARCH_FEATURES, TRAIN_FRACTION
@@ -203,7 +211,7 @@ def batch_features(panel: DataFrame, batch: DataFrame, threshold: float | None,
     early = last_rows_per_series(hist.where(F.col("date") < F.col("_first")), order, history, "_r").drop("_r")
     late = hist.where(F.col("date") >= F.col("_first"))
     batch_rows = renamed.where(F.col("source") == "batch")
-    rows = early.drop("_first").unionByName(late.drop("_first")).unionByName(batch_rows)
+    rows = early.drop("_first").unionByName(late.drop("_first")).unionByName(batch_rows).select(*renamed.columns)
     features = pipeline_features_from_volatile(rows, with_label=False)
     return features.where(F.col("source") == "batch").drop("source")
 
@@ -213,3 +221,191 @@ def batch_features_with_history(spark: SparkSession, data_dir: str) -> DataFrame
     the panel's own volatility threshold."""
     threshold = panel_threshold(spark, data_dir).value
     return batch_features(tables.panel(spark, data_dir), raw_batch(spark, data_dir), threshold)
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their
+# names; the tests compare each job above with its statement.
+
+_TEXT_ORDER = "date, pct_change_1d, rolling_7d_vol, pct_change_7d, pct_change_30d, rolling_30d_avg, exchange_rate"
+_DAY_ORDER = "date, pct1, rolling7, pct7, pct30, rolling30, exchange_rate"
+_NO_SERIES = "currency IS NULL OR country IS NULL"
+
+
+def _complete(doubles: list[str], others: list[str]) -> str:
+    parts = [f"{c} IS NOT NULL" for c in others]
+    parts += [f"{c} IS NOT NULL AND NOT isnan({c})" for c in doubles]
+    return " AND ".join(parts)
+
+
+def _lags(source: str, name) -> str:
+    return ",\n".join(
+        f"CASE WHEN {_NO_SERIES} THEN NULL ELSE lag({source}, {k}) OVER w END AS {name(k)}" for k in LAGS
+    )
+
+
+RESEARCH_LABELS_SQL = f"""
+SELECT *,
+  CASE WHEN {_NO_SERIES} THEN 0 WHEN lead(pct_change_1d) OVER w > 0 THEN 1 ELSE 0 END AS target,
+  {_lags('pct_change_1d', lambda k: f'lag_{k}')}
+FROM ({VOLATILE_DAYS_SQL})
+WINDOW w AS (PARTITION BY currency, country ORDER BY {_TEXT_ORDER})
+"""
+
+DIRECTION_LABEL_SQL = f"SELECT currency, country, date, pct_change_1d, target FROM ({RESEARCH_LABELS_SQL})"
+
+LAG_FEATURES_SQL = (
+    "SELECT currency, country, date, pct_change_1d, "
+    + ", ".join(f"lag_{k}" for k in LAGS)
+    + f" FROM ({RESEARCH_LABELS_SQL})"
+)
+
+MOMENTUM_SQL = f"""
+SELECT currency, country, date, pct_change_7d - pct_change_1d AS momentum_7_1,
+       pct_change_30d - pct_change_7d AS momentum_30_7
+FROM ({VOLATILE_DAYS_SQL})
+"""
+
+TREND_STRENGTH_SQL = f"""
+SELECT currency, country, date,
+       CASE WHEN vol_7d + 1e-8 = 0 THEN NULL ELSE pct_change_7d / (vol_7d + 1e-8) END AS trend_strength
+FROM ({VOLATILE_DAYS_SQL})
+"""
+
+VOLATILITY_RATIO_SQL = f"""
+SELECT currency, country, date,
+       CASE WHEN vol_30d + 1e-8 = 0 THEN NULL ELSE vol_7d / (vol_30d + 1e-8) END AS vol_ratio
+FROM ({VOLATILE_DAYS_SQL})
+"""
+
+_RESEARCH_DOUBLES = (
+    ["exchange_rate", "pct_change_1d", "pct_change_7d", "pct_change_30d", "rolling_7d_vol", "rolling_30d_avg"]
+    + ["vol_7d", "vol_30d"]
+    + LAG_COLUMNS
+    + ["momentum_7_1", "momentum_30_7", "trend_strength", "vol_ratio"]
+)
+
+RESEARCH_FEATURE_TABLE_SQL = f"""
+SELECT * FROM (
+  SELECT date, currency, country, exchange_rate, pct_change_1d, pct_change_7d, pct_change_30d,
+         rolling_7d_vol, rolling_30d_avg, vol_7d, vol_30d, target, {', '.join(LAG_COLUMNS)},
+         pct_change_7d - pct_change_1d AS momentum_7_1,
+         pct_change_30d - pct_change_7d AS momentum_30_7,
+         CASE WHEN vol_7d + 1e-8 = 0 THEN NULL ELSE pct_change_7d / (vol_7d + 1e-8) END AS trend_strength,
+         CASE WHEN vol_30d + 1e-8 = 0 THEN NULL ELSE vol_7d / (vol_30d + 1e-8) END AS vol_ratio
+  FROM ({RESEARCH_LABELS_SQL})
+) WHERE {_complete(_RESEARCH_DOUBLES, ['date', 'currency', 'country', 'target'])}
+"""
+
+SELECT_FEATURES_SQL = f"SELECT date, {', '.join(RESEARCH_FEATURES)}, target FROM ({RESEARCH_FEATURE_TABLE_SQL})"
+
+COUNTRY_COUNTS_SQL = f"SELECT country, count(*) AS n FROM ({RESEARCH_FEATURE_TABLE_SQL}) GROUP BY country"
+
+MIN_HISTORY_SQL = f"""
+SELECT * FROM ({RESEARCH_FEATURE_TABLE_SQL})
+WHERE country IN (SELECT country FROM ({RESEARCH_FEATURE_TABLE_SQL}) GROUP BY country HAVING count(*) >= {MIN_HISTORY})
+"""
+
+_RESEARCH_COLUMNS = (
+    ["date", "currency", "country", "exchange_rate", "pct_change_1d", "pct_change_7d", "pct_change_30d"]
+    + ["rolling_7d_vol", "rolling_30d_avg", "vol_7d", "vol_30d", "target"]
+    + LAG_COLUMNS
+    + ["momentum_7_1", "momentum_30_7", "trend_strength", "vol_ratio"]
+)
+_RESEARCH_SPLIT_ORDER = _TEXT_ORDER + ", " + ", ".join(
+    c for c in _RESEARCH_COLUMNS if c not in _TEXT_ORDER.split(", ") and c not in ("currency", "country")
+)
+
+SPLIT_PER_SERIES_SQL = f"""
+SELECT * EXCLUDE (rn, n),
+       CASE WHEN rn <= floor(CAST({TRAIN_FRACTION} AS DOUBLE) * n) THEN 'train' ELSE 'test' END AS split
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY currency, country ORDER BY {_RESEARCH_SPLIT_ORDER}) AS rn,
+         count(*) OVER (PARTITION BY currency, country) AS n
+  FROM ({MIN_HISTORY_SQL})
+)
+"""
+
+RENAMED_DAYS_SQL = f"""
+SELECT CAST(substr(date, 1, 10) AS DATE) AS date, currency, country, exchange_rate,
+       pct_change_1d AS pct1, pct_change_7d AS pct7, pct_change_30d AS pct30,
+       rolling_7d_vol AS rolling7, rolling_30d_avg AS rolling30, vol_7d, vol_30d
+FROM ({VOLATILE_DAYS_SQL})
+"""
+
+
+def _pipeline_lags() -> str:
+    return ",\n".join(_lags(c, lambda k, c=c: f"{c}_lag_{k}") for c in PIPELINE_LAGGED)
+
+
+LAG_GRID_SQL = f"""
+SELECT currency, country, date, pct1, pct7, pct30,
+  {_pipeline_lags()}
+FROM ({RENAMED_DAYS_SQL})
+WINDOW w AS (PARTITION BY currency, country ORDER BY {_DAY_ORDER})
+"""
+
+_PIPELINE_DOUBLES = (
+    ["exchange_rate", "pct1", "pct7", "pct30", "rolling7", "rolling30", "vol_7d", "vol_30d"]
+    + PIPELINE_LAG_COLUMNS
+    + ["mom7", "mom30"]
+)
+
+PIPELINE_FEATURE_TABLE_SQL = f"""
+SELECT * FROM (
+  SELECT date, currency, country, exchange_rate, pct1, pct7, pct30, rolling7, rolling30, vol_7d, vol_30d,
+    CASE WHEN {_NO_SERIES} THEN 0 WHEN lead(pct1) OVER w > 0 THEN 1 ELSE 0 END AS target,
+    {_pipeline_lags()},
+    pct7 - pct1 AS mom7, pct30 - pct7 AS mom30
+  FROM ({RENAMED_DAYS_SQL})
+  WINDOW w AS (PARTITION BY currency, country ORDER BY {_DAY_ORDER})
+) WHERE {_complete(_PIPELINE_DOUBLES, ['date', 'currency', 'country', 'target'])}
+"""
+
+TIMESTAMPS_SQL = f"SELECT currency, country, date FROM ({PIPELINE_FEATURE_TABLE_SQL})"
+
+_PIPELINE_COLUMNS = (
+    ["date", "currency", "country", "exchange_rate", "pct1", "pct7", "pct30", "rolling7", "rolling30"]
+    + ["vol_7d", "vol_30d", "target"]
+    + PIPELINE_LAG_COLUMNS
+    + ["mom7", "mom30"]
+)
+_GLOBAL_FIRST = ["date", "country", "currency", "pct1", "rolling7", "pct7", "pct30", "rolling30", "exchange_rate"]
+_GLOBAL_ORDER = ", ".join(_GLOBAL_FIRST + [c for c in _PIPELINE_COLUMNS if c not in _GLOBAL_FIRST])
+
+SPLIT_GLOBAL_SQL = f"""
+SELECT * EXCLUDE (rn, n),
+       CASE WHEN rn <= floor(CAST({TRAIN_FRACTION} AS DOUBLE) * n) THEN 'train' ELSE 'test' END AS split
+FROM (
+  SELECT *, row_number() OVER (ORDER BY {_GLOBAL_ORDER}) AS rn, count(*) OVER () AS n
+  FROM ({PIPELINE_FEATURE_TABLE_SQL})
+)
+"""
+
+SERIES_LAG_STATE_SQL = f"""
+SELECT currency, country, CAST(r AS INTEGER) AS rank_from_end, date, pct1, pct7, pct30 FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY currency, country
+    ORDER BY date DESC NULLS FIRST, pct1 DESC NULLS FIRST, rolling7 DESC NULLS FIRST, pct7 DESC NULLS FIRST,
+             pct30 DESC NULLS FIRST, rolling30 DESC NULLS FIRST, exchange_rate DESC NULLS FIRST) AS r
+  FROM ({RENAMED_DAYS_SQL})
+  WHERE currency IS NOT NULL AND country IS NOT NULL
+) WHERE r <= 14
+"""
+
+BATCH_FEATURES_SQL = f"""
+SELECT * EXCLUDE (source) FROM (
+  SELECT source, date, currency, country, exchange_rate, pct1, pct7, pct30, rolling7, rolling30, vol_7d, vol_30d,
+    {_pipeline_lags()},
+    pct7 - pct1 AS mom7, pct30 - pct7 AS mom30
+  FROM (
+    SELECT u.source, u.date, u.currency, u.country, u.exchange_rate, u.pct_change_1d AS pct1,
+           u.pct_change_7d AS pct7, u.pct_change_30d AS pct30, u.rolling_7d_vol AS rolling7,
+           u.rolling_30d_avg AS rolling30, u.rolling_7d_vol AS vol_7d, u.rolling_30d_avg AS vol_30d
+    FROM ({PANEL_AND_BATCH_SQL}) u, ({VOLATILITY_QUANTILE_SQL}) t
+    WHERE u.pct_change_1d IS NOT NULL AND NOT isnan(u.pct_change_1d)
+      AND u.rolling_7d_vol > t.threshold AND NOT isnan(u.rolling_7d_vol)
+  )
+  WINDOW w AS (PARTITION BY currency, country ORDER BY {_DAY_ORDER})
+) WHERE source = 'batch'
+  AND {_complete([c for c in _PIPELINE_DOUBLES], ['date', 'currency', 'country'])}
+"""

@@ -139,3 +139,125 @@ def concat_frames(panel_days: DataFrame, batch: DataFrame) -> DataFrame:
 def concat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel (date as a day) followed by the batch, one table."""
     return concat_frames(parse_dates(spark, data_dir), raw_batch(spark, data_dir))
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their
+# names; the tests compare each job above with its statement.
+
+CLEANED_PANEL_SQL = """
+SELECT * FROM fx_panel WHERE pct_change_1d IS NOT NULL AND NOT isnan(pct_change_1d)
+"""
+
+ALIASED_PANEL_SQL = f"""
+SELECT *, rolling_7d_vol AS vol_7d, rolling_30d_avg AS vol_30d FROM ({CLEANED_PANEL_SQL})
+"""
+
+VOLATILITY_QUANTILE_SQL = f"""
+WITH v AS (
+  SELECT rolling_7d_vol AS x FROM ({CLEANED_PANEL_SQL})
+  WHERE rolling_7d_vol IS NOT NULL AND NOT isnan(rolling_7d_vol)
+),
+n AS (SELECT count(*) AS n, 2 * (count(*) - 1) // 5 AS i, (2 * (count(*) - 1) % 5) / 5.0 AS f FROM v),
+r AS (SELECT x, row_number() OVER (ORDER BY x) - 1 AS i FROM v)
+SELECT lo.x + n.f * (coalesce(hi.x, lo.x) - lo.x) AS threshold, n.n AS n_values
+FROM n LEFT JOIN r lo ON lo.i = n.i LEFT JOIN r hi ON hi.i = n.i + 1
+"""
+
+VOLATILE_DAYS_SQL = f"""
+SELECT a.* FROM ({ALIASED_PANEL_SQL}) a, ({VOLATILITY_QUANTILE_SQL}) t
+WHERE a.vol_7d > t.threshold AND NOT isnan(a.vol_7d)
+"""
+
+STORED_THRESHOLD_DAYS_SQL = f"""
+WITH run AS (
+  SELECT run_id, vol_threshold FROM model_runs
+  WHERE preset = 'pipeline' AND vol_threshold IS NOT NULL AND NOT isnan(vol_threshold)
+  ORDER BY trained_at DESC, run_id DESC LIMIT 1
+)
+SELECT run.run_id, a.* FROM ({ALIASED_PANEL_SQL}) a, run
+WHERE a.vol_7d > run.vol_threshold AND NOT isnan(a.vol_7d)
+"""
+
+RENAMED_VOLATILE_DAYS_SQL = f"""
+SELECT date, currency, country, exchange_rate, pct_change_1d AS pct1, pct_change_7d AS pct7,
+       pct_change_30d AS pct30, rolling_7d_vol AS rolling7, rolling_30d_avg AS rolling30, vol_7d, vol_30d
+FROM ({VOLATILE_DAYS_SQL})
+"""
+
+PANEL_DAYS_SQL = """
+SELECT CAST(substr(date, 1, 10) AS DATE) AS date, currency, country, exchange_rate, pct_change_1d,
+       pct_change_7d, pct_change_30d, rolling_7d_vol, rolling_30d_avg
+FROM fx_panel
+"""
+
+SORTED_PANEL_SQL = """
+SELECT row_number() OVER (
+         ORDER BY currency, country, date, pct_change_1d, rolling_7d_vol, pct_change_7d,
+                  pct_change_30d, rolling_30d_avg, exchange_rate) AS position, *
+FROM fx_panel
+"""
+
+COMPLETE_PANEL_ROWS_SQL = """
+SELECT * FROM fx_panel
+WHERE date IS NOT NULL AND currency IS NOT NULL AND country IS NOT NULL
+  AND exchange_rate IS NOT NULL AND NOT isnan(exchange_rate)
+  AND pct_change_1d IS NOT NULL AND NOT isnan(pct_change_1d)
+  AND pct_change_7d IS NOT NULL AND NOT isnan(pct_change_7d)
+  AND pct_change_30d IS NOT NULL AND NOT isnan(pct_change_30d)
+  AND rolling_7d_vol IS NOT NULL AND NOT isnan(rolling_7d_vol)
+  AND rolling_30d_avg IS NOT NULL AND NOT isnan(rolling_30d_avg)
+"""
+
+DUPLICATE_PANEL_KEYS_SQL = """
+WITH d AS (SELECT *, count(*) AS mult FROM fx_panel GROUP BY ALL)
+SELECT currency, country, CAST(substr(date, 1, 10) AS DATE) AS date,
+       CAST(sum(mult) AS BIGINT) AS n_rows, count(*) AS n_distinct
+FROM d WHERE currency IS NOT NULL AND country IS NOT NULL
+GROUP BY 1, 2, 3 HAVING sum(mult) >= 2
+"""
+
+PANEL_VALIDATION_SQL = """
+WITH p AS (SELECT * FROM fx_panel),
+bad AS (
+  SELECT *, NOT (regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2}( 00:00:00)?')
+                 AND try_strptime(substr(date, 1, 10), '%Y-%m-%d') IS NOT NULL) AS bad_date
+  FROM p
+),
+d AS (SELECT *, count(*) AS mult FROM fx_panel GROUP BY ALL),
+k AS (
+  SELECT currency, country, CAST(substr(date, 1, 10) AS DATE) AS day, count(*) AS n
+  FROM d WHERE currency IS NOT NULL AND country IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT 'rows' AS "check", count(*) AS n FROM p
+UNION ALL SELECT 'null_currency', count(*) FILTER (WHERE currency IS NULL) FROM p
+UNION ALL SELECT 'null_country', count(*) FILTER (WHERE country IS NULL) FROM p
+UNION ALL SELECT 'missing_return', count(*) FILTER (WHERE pct_change_1d IS NULL OR isnan(pct_change_1d)) FROM p
+UNION ALL SELECT 'nan_values', count(*) FILTER (WHERE isnan(exchange_rate) OR isnan(pct_change_1d)
+    OR isnan(pct_change_7d) OR isnan(pct_change_30d) OR isnan(rolling_7d_vol) OR isnan(rolling_30d_avg)) FROM p
+UNION ALL SELECT 'infinite_values', count(*) FILTER (WHERE isinf(exchange_rate) OR isinf(pct_change_1d)
+    OR isinf(pct_change_7d) OR isinf(pct_change_30d) OR isinf(rolling_7d_vol) OR isinf(rolling_30d_avg)) FROM p
+UNION ALL SELECT 'bad_date', count(*) FILTER (WHERE date IS NOT NULL AND bad_date) FROM bad
+UNION ALL SELECT 'padded_country', count(*) FILTER (WHERE country <> regexp_replace(country, '^\\s+|\\s+$', '', 'g')) FROM p
+UNION ALL SELECT 'repeated_rows', (SELECT count(*) FROM p) - (SELECT count(*) FROM d)
+UNION ALL SELECT 'conflicting_keys', count(*) FILTER (WHERE n >= 2) FROM k
+"""
+
+BATCH_SCAN_SQL = """
+SELECT date, currency, country,
+       CASE WHEN isnan(exchange_rate) THEN NULL ELSE exchange_rate END AS exchange_rate,
+       CASE WHEN isnan(pct_change_1d) THEN NULL ELSE pct_change_1d END AS pct_change_1d,
+       CASE WHEN isnan(pct_change_7d) THEN NULL ELSE pct_change_7d END AS pct_change_7d,
+       CASE WHEN isnan(pct_change_30d) THEN NULL ELSE pct_change_30d END AS pct_change_30d,
+       CASE WHEN isnan(rolling_7d_vol) THEN NULL ELSE rolling_7d_vol END AS rolling_7d_vol,
+       CASE WHEN isnan(rolling_30d_avg) THEN NULL ELSE rolling_30d_avg END AS rolling_30d_avg
+FROM fx_batch
+"""
+
+PANEL_AND_BATCH_SQL = f"""
+SELECT 'panel' AS source, * FROM ({PANEL_DAYS_SQL})
+UNION ALL
+SELECT 'batch' AS source, CAST(timezone('UTC', date) AS DATE) AS date, currency, country, exchange_rate,
+       pct_change_1d, pct_change_7d, pct_change_30d, rolling_7d_vol, rolling_30d_avg
+FROM fx_batch
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fxpanel.operators import predictions as ops
 from fxpanel.operators.evaluation import accuracy_summary
-from fxpanel.plans.features import pipeline_table
+from fxpanel.plans.features import PIPELINE_FEATURE_TABLE_SQL, pipeline_table
 from fxpanel.sources import tables
 
 
@@ -54,3 +54,65 @@ def prediction_monitor(spark: SparkSession, data_dir: str, hours: int = 24) -> D
     return of the same series and day."""
     recent, first_day = ops.trailing_window(predictions_merge(spark, data_dir), hours)
     return ops.monitor(recent, tables.panel(spark, data_dir), first_day)
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their
+# names; the tests compare each job above with its statement.
+
+MERGED_PREDICTIONS_SQL = """
+SELECT run_id, scored_at, date, currency, country, prediction, probability FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY run_id, currency, country, date
+    ORDER BY scored_at DESC, probability DESC NULLS LAST, prediction DESC NULLS LAST) AS rn
+  FROM fx_predictions
+) WHERE rn = 1
+"""
+
+ALIGNED_PREDICTIONS_SQL = f"""
+SELECT p.run_id, p.currency, p.country, p.date, p.prediction, p.probability, f.target
+FROM (
+  SELECT run_id, currency, country, CAST(timezone('UTC', date) AS DATE) AS date, prediction, probability
+  FROM ({MERGED_PREDICTIONS_SQL}) WHERE prediction IS NOT NULL
+) p
+JOIN ({PIPELINE_FEATURE_TABLE_SQL}) f
+  ON p.currency = f.currency AND p.country = f.country AND p.date = f.date
+"""
+
+STORED_EVALUATION_SQL = f"""
+SELECT run_id, count(*) AS n,
+       avg(CASE WHEN prediction = target THEN 1.0 ELSE 0.0 END) AS accuracy,
+       count(*) FILTER (WHERE probability > 0.51 OR probability < 0.49) AS confident_n,
+       avg(CASE WHEN prediction = target THEN 1.0 ELSE 0.0 END)
+         FILTER (WHERE probability > 0.51 OR probability < 0.49) AS confident_accuracy
+FROM ({ALIGNED_PREDICTIONS_SQL}) GROUP BY run_id
+"""
+
+ACCURACY_BY_COUNTRY_SQL = f"""
+SELECT run_id, country, count(*) AS n, avg(CASE WHEN prediction = target THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM ({ALIGNED_PREDICTIONS_SQL}) GROUP BY run_id, country
+"""
+
+DAILY_SUMMARY_SQL = f"""
+SELECT run_id, CAST(timezone('UTC', date) AS DATE) AS date, count(*) AS n,
+       count(*) FILTER (WHERE prediction IS NULL) AS n_missing,
+       count(*) FILTER (WHERE prediction = 1) AS n_up,
+       CASE WHEN count(prediction) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE prediction = 1) / count(prediction) END AS up_share,
+       avg(CASE WHEN isnan(probability) THEN NULL ELSE probability END) AS mean_probability
+FROM ({MERGED_PREDICTIONS_SQL}) GROUP BY 1, 2
+"""
+
+PREDICTION_MONITOR_SQL = f"""
+WITH m AS (SELECT * FROM ({MERGED_PREDICTIONS_SQL})),
+recent AS (SELECT * FROM m WHERE date >= (SELECT max(date) FROM m) - INTERVAL 24 HOURS),
+actual AS (
+  SELECT currency, country, CAST(substr(date, 1, 10) AS DATE) AS day,
+         CASE WHEN isnan(pct_change_1d) THEN NULL ELSE pct_change_1d END AS actual_pct_change_1d
+  FROM fx_panel WHERE currency IS NOT NULL AND country IS NOT NULL
+)
+SELECT r.run_id, CAST(timezone('UTC', r.date) AS DATE) AS date, r.currency, r.country, r.prediction, r.probability,
+       a.actual_pct_change_1d,
+       CASE WHEN a.actual_pct_change_1d > 0 THEN 1 WHEN a.actual_pct_change_1d <= 0 THEN 0 END AS actual_up
+FROM recent r LEFT JOIN actual a
+  ON r.currency = a.currency AND r.country = a.country AND CAST(timezone('UTC', r.date) AS DATE) = a.day
+"""
