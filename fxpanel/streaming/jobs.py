@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fxpanel.ml.training import score
-from fxpanel.plans.panel import panel_threshold
+from fxpanel.plans.panel import VOLATILITY_QUANTILE_SQL, panel_threshold
 from fxpanel.session import new_run_folder
+from fxpanel.spec import LAGS
 from fxpanel.streaming import feed
 
 
@@ -55,3 +56,58 @@ def stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = feed.run_feed(spark, *feed_source(data_dir), new_run_folder(spark, "feed"), model.threshold, scorer)
     return feed.predictions(spark, out)
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their
+# names: the whole feed processed at once, which the stream must equal
+# however its messages fall into micro-batches.
+
+FEED_INGEST_SQL = """
+WITH kept AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY received_at) AS rn FROM fx_feed
+  ) WHERE rn = 1
+)
+SELECT * EXCLUDE (prev_max), coalesce(event_time <= prev_max, false) AS late FROM (
+  SELECT *, max(event_time) OVER (
+    PARTITION BY currency, country ORDER BY received_at
+    RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS prev_max
+  FROM kept
+)
+"""
+
+STREAM_WINDOW_STATS_SQL = f"""
+SELECT date_trunc('hour', event_time) AS window_start,
+       count(*) AS n_messages,
+       count(*) FILTER (WHERE late) AS n_late,
+       count(*) FILTER (WHERE NOT late AND (pct_change_1d IS NULL OR isnan(pct_change_1d))) AS n_missing,
+       count(DISTINCT (currency, country)) FILTER (WHERE NOT late) AS n_series,
+       avg(pct_change_1d) FILTER (WHERE NOT late AND pct_change_1d IS NOT NULL AND NOT isnan(pct_change_1d))
+         AS avg_pct_change_1d
+FROM ({FEED_INGEST_SQL}) GROUP BY 1
+"""
+
+_STREAM_LAGS = ",\n".join(
+    f"lag({src}, {k}) OVER w AS {short}_lag_{k}"
+    for src, short in (("pct_change_1d", "pct1"), ("pct_change_7d", "pct7"), ("pct_change_30d", "pct30"))
+    for k in LAGS
+)
+_STREAM_DOUBLES = (
+    ["exchange_rate", "pct1", "pct7", "pct30", "rolling7", "rolling30", "vol_7d", "vol_30d"]
+    + [f"{c}_lag_{k}" for c in ("pct1", "pct7", "pct30") for k in LAGS]
+    + ["mom7", "mom30"]
+)
+
+STREAM_FEATURE_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT msg_id, event_time, currency, country, exchange_rate, pct_change_1d AS pct1, pct_change_7d AS pct7,
+         pct_change_30d AS pct30, rolling_7d_vol AS rolling7, rolling_30d_avg AS rolling30,
+         rolling_7d_vol AS vol_7d, rolling_30d_avg AS vol_30d,
+         {_STREAM_LAGS},
+         pct_change_7d - pct_change_1d AS mom7, pct_change_30d - pct_change_7d AS mom30
+  FROM ({FEED_INGEST_SQL}) i, ({VOLATILITY_QUANTILE_SQL}) t
+  WHERE NOT i.late AND i.pct_change_1d IS NOT NULL AND NOT isnan(i.pct_change_1d)
+    AND i.rolling_7d_vol > t.threshold AND NOT isnan(i.rolling_7d_vol)
+  WINDOW w AS (PARTITION BY currency, country ORDER BY event_time, msg_id)
+) WHERE {" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in _STREAM_DOUBLES)}
+"""
