@@ -168,7 +168,8 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     save_model(spark, model, folder, MODEL_NAME)
     loaded = load_model(spark, folder, MODEL_NAME)
     test = test_rows(split)
-    before = score(model, test, ["currency", "country", "date"] + model.features)
+    keep = ["currency", "country", "date"] + [c for c in model.features if c not in ("currency", "country", "date")]
+    before = score(model, test, keep)
     both = score(loaded, before.drop("prediction").withColumnRenamed("probability", "_p0"), ["currency", "country", "date", "_p0"])
     return both.select(
         "currency", "country", "date", F.col("_p0").alias("probability"), F.col("probability").alias("probability_loaded")
