@@ -38,7 +38,7 @@ from fxpanel.plans.panel import (
     raw_batch,
     volatile_panel,
 )
-from fxpanel.session import new_run_folder
+from fxpanel.session import materialize, new_run_folder
 from fxpanel.sources import tables
 from fxpanel.spec import LAGS, MIN_HISTORY, PIPELINE_LAGGED, PIPELINE_RENAMES, RESEARCH_FEATURES, TRAIN_FRACTION
 
@@ -144,13 +144,15 @@ def country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def min_history_filter(spark: SparkSession, data_dir: str, k: int = MIN_HISTORY) -> DataFrame:
-    """Research feature rows of countries with at least ``k`` rows."""
-    return keep_long_histories(research_table(spark, data_dir), k)
+    """Research feature rows of countries with at least ``k`` rows.  The
+    table is read twice (counts, then the semi-join), so it is written once
+    to the shared folder first."""
+    return keep_long_histories(materialize(research_table(spark, data_dir), "research-features"), k)
 
 
 def research_split(spark: SparkSession, data_dir: str, k: int = MIN_HISTORY,
                    fraction: float = TRAIN_FRACTION) -> DataFrame:
-    rows = keep_long_histories(research_table(spark, data_dir), k)
+    rows = min_history_filter(spark, data_dir, k)
     return per_series_split(rows, research_split_order(rows), fraction)
 
 

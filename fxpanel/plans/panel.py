@@ -8,10 +8,10 @@ threshold and its row count).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxpanel.functions.columns import utc_day
+from fxpanel.functions.columns import calendar_day, utc_day
 from fxpanel.operators import cleaning, quality
 from fxpanel.operators.ordering import global_positions
 from fxpanel.operators.quantile import approx_quantile, exact_quantile
@@ -141,6 +141,32 @@ def concat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return concat_frames(parse_dates(spark, data_dir), raw_batch(spark, data_dir))
 
 
+def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: first and last day, rows, rows without a one-day return,
+    distinct days and the longest run of calendar days between two observed
+    days -- a check for short or broken series before training.
+
+    Days are first reduced to one row per series and day (a grouped
+    aggregate), so the window that finds gaps holds at most one row per
+    calendar day of a series."""
+    days = tables.panel(spark, data_dir).where(F.col("currency").isNotNull() & F.col("country").isNotNull())
+    days = days.withColumn("day", calendar_day("date"))
+    per_day = days.groupBy("currency", "country", "day").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("pct_change_1d").isNull() | F.isnan("pct_change_1d")).alias("_missing"),
+    )
+    w = Window.partitionBy("currency", "country").orderBy("day")
+    gaps = per_day.withColumn("_gap", F.datediff("day", F.lag("day").over(w)))
+    return gaps.groupBy("currency", "country").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.sum("_rows").cast("bigint").alias("n_rows"),
+        F.sum("_missing").cast("bigint").alias("n_missing_return"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.coalesce(F.max("_gap"), F.lit(0)).cast("int").alias("longest_gap_days"),
+    )
+
+
 # Reference SQL (DuckDB) over the tables registered as views under their
 # names; the tests compare each job above with its statement.
 
@@ -261,3 +287,17 @@ SELECT 'batch' AS source, CAST(timezone('UTC', date) AS DATE) AS date, currency,
        pct_change_1d, pct_change_7d, pct_change_30d, rolling_7d_vol, rolling_30d_avg
 FROM fx_batch
 """
+
+SERIES_COVERAGE_SQL = """
+WITH d AS (
+  SELECT currency, country, CAST(substr(date, 1, 10) AS DATE) AS day, count(*) AS rows_,
+         count(*) FILTER (WHERE pct_change_1d IS NULL OR isnan(pct_change_1d)) AS missing
+  FROM fx_panel WHERE currency IS NOT NULL AND country IS NOT NULL
+  GROUP BY 1, 2, 3
+),
+g AS (SELECT *, day - lag(day) OVER (PARTITION BY currency, country ORDER BY day) AS gap FROM d)
+SELECT currency, country, min(day) AS first_day, max(day) AS last_day, CAST(sum(rows_) AS BIGINT) AS n_rows,
+       CAST(sum(missing) AS BIGINT) AS n_missing_return, count(*) AS n_days,
+       CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_days
+FROM g GROUP BY currency, country
+"""

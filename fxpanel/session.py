@@ -74,3 +74,14 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(staging, "fxpanel"), "zip", os.path.dirname(root), "fxpanel")
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df, purpose: str):
+    """Write a DataFrame that later steps read more than once to the shared
+    checkpoint folder and return the written table.  This cuts its lineage,
+    so a lost executor never recomputes the windows behind it, and each
+    later read is a plain scan."""
+    spark = df.sparkSession
+    path = f"{new_run_folder(spark, purpose)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
