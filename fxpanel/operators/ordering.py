@@ -7,6 +7,10 @@ pick balanced bounds), sorted inside each partition, and numbered with
 lower 33 bits the row's place in that partition.  A small table of partition
 sizes -- one row per partition, so its size is bounded by the partition count
 -- turns that into a gap-free 1-based position.
+
+The numbered rows are written to the shared checkpoint folder before the
+sizes are counted: Spark samples range bounds anew for every exchange it
+plans, so sizes and rows must come from one materialised partitioning.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxpanel.session import materialize
+
 _LOCAL_BITS = 33
 
 
@@ -24,7 +30,7 @@ def global_positions(
     that tie on the whole order get distinct, adjacent positions."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    numbered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_row_id", F.monotonically_increasing_id())
@@ -34,7 +40,9 @@ def global_positions(
                 "_local": F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
             }
         )
+        .drop("_row_id")
     )
+    ranged = materialize(numbered, "positions")
     sizes = ranged.groupBy("_part").agg((F.max("_local") + 1).alias("_size"))
     offsets = sizes.select(
         "_part",
@@ -43,7 +51,7 @@ def global_positions(
             F.lit(0),
         ).alias("_offset"),
     )
-    numbered = ranged.join(F.broadcast(offsets), "_part", "inner")
-    return numbered.select(
+    joined = ranged.join(F.broadcast(offsets), "_part", "inner")
+    return joined.select(
         (F.col("_offset") + F.col("_local") + 1).cast("bigint").alias(position), *df.columns
     )
