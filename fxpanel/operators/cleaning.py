@@ -88,8 +88,3 @@ def filter_by_stored_threshold(df: DataFrame, model_runs: DataFrame, preset: str
         return kept.select(F.lit(None).cast("bigint").alias("run_id"), *df.columns)
     kept = volatility_filter(df, row["vol_threshold"], column)
     return kept.select(F.lit(row["run_id"]).cast("bigint").alias("run_id"), *df.columns)
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.sparkSession.createDataFrame([], df.schema)
-

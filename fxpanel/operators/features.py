@@ -16,7 +16,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fxpanel.functions.columns import difference, safe_ratio
 from fxpanel.operators.cleaning import (
@@ -132,7 +131,3 @@ def feature_names_except(df: DataFrame, excluded=("target", "date", "split")) ->
     """Pipeline model inputs: every column but the label, the date and
     helper columns, in column order."""
     return [c for c in df.columns if c not in excluded and not c.startswith("_")]
-
-
-def with_fixed_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.select(*[F.col(n) for n in names])

@@ -140,12 +140,3 @@ def approx_quantile(df: DataFrame, column: str, q: float, accuracy: int = SKETCH
     ).first()
     n = int(row["n"])
     return Quantile(None if n == 0 else float(row["t"]), n)
-
-
-def quantile_frame(df: DataFrame, column: str, q: float, exact: bool = True) -> DataFrame:
-    """The quantile as a one-row DataFrame ``(threshold, n_values)``."""
-    res = exact_quantile(df, column, q) if exact else approx_quantile(df, column, q)
-    spark = df.sparkSession
-    return spark.createDataFrame(
-        [(res.value, res.n)], "threshold double, n_values bigint"
-    )
