@@ -30,6 +30,14 @@ def merge_predictions(df: DataFrame, key: tuple[str, ...] = PREDICTION_KEY) -> D
     return latest.select(*[F.col(c) for c in df.columns if c in key], "_row.*").select(*df.columns)
 
 
+def upsert_predictions(table: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """The prediction table after upserting ``updates`` by key: a key's row
+    is replaced when the update was scored later, and new keys are added.
+    Upserting the same rows twice leaves the table unchanged."""
+    rows = updates if table is None else table.unionByName(updates)
+    return merge_predictions(rows)
+
+
 def align_predictions(predictions: DataFrame, features: DataFrame) -> DataFrame:
     """Pair each prediction with every feature row of the same series and
     UTC calendar day.  An inner equi-join on the series key and day; both

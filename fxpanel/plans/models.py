@@ -24,6 +24,7 @@ from fxpanel.plans.features import batch_features, persisted_pipeline_split, res
 from fxpanel.plans.panel import raw_batch
 from fxpanel.session import new_run_folder
 from fxpanel.sources import tables
+from fxpanel.sources.sinks import write_metrics_json
 from fxpanel.spec import CATEGORICAL, RESEARCH_FEATURES, BoostingParams, EarlyStopping, ForestParams
 
 SCORED_COLUMNS = ["currency", "country", "date", "target", "probability", "prediction"]
@@ -191,7 +192,7 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
             "accuracy"
         )
     )
-    metrics.coalesce(1).write.mode("overwrite").json(f"{folder}/metrics")
+    write_metrics_json(metrics, f"{folder}/metrics")
     return written
 
 

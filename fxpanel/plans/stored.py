@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fxpanel.operators import predictions as ops
 from fxpanel.operators.evaluation import accuracy_summary
 from fxpanel.plans.features import PIPELINE_FEATURE_TABLE_SQL, pipeline_table
+from fxpanel.session import new_run_folder
 from fxpanel.sources import tables
 
 
@@ -18,6 +19,18 @@ def predictions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.merge_predictions(tables.predictions(spark, data_dir))
 
 
+def prediction_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the stored predictions into a prediction table by key, then
+    upsert them once more: each version is written to the shared folder, and
+    the second leaves the table as the first made it."""
+    folder = new_run_folder(spark, "prediction-table")
+    updates = tables.predictions(spark, data_dir)
+    ops.upsert_predictions(None, updates).write.mode("overwrite").parquet(f"{folder}/version=1")
+    first = spark.read.parquet(f"{folder}/version=1")
+    ops.upsert_predictions(first, updates).write.mode("overwrite").parquet(f"{folder}/version=2")
+    return spark.read.parquet(f"{folder}/version=2")
+
+
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored predictions paired with the true label of the same series day
     from the pipeline feature table."""

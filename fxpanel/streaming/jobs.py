@@ -33,7 +33,9 @@ def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     mean one-day return of non-late messages."""
     threshold = panel_threshold(spark, data_dir).value
     out = feed.run_feed(spark, *feed_source(data_dir), new_run_folder(spark, "feed"), threshold)
-    return feed.window_stats(spark, out)
+    path = out.path("window_stats")
+    feed.window_stats(spark, out).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def stream_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,7 @@ CASES = {
     "series_lag_state": (features.series_lag_state, features.SERIES_LAG_STATE_SQL),
     "batch_features_with_history": (features.batch_features_with_history, features.BATCH_FEATURES_SQL),
     "predictions_merge": (stored.predictions_merge, stored.MERGED_PREDICTIONS_SQL),
+    "prediction_table_upsert": (stored.prediction_table_upsert, stored.MERGED_PREDICTIONS_SQL),
     "align_predictions": (stored.align_predictions, stored.ALIGNED_PREDICTIONS_SQL),
     "stored_prediction_evaluation": (stored.stored_prediction_evaluation, stored.STORED_EVALUATION_SQL),
     "accuracy_by_country": (stored.accuracy_by_country, stored.ACCURACY_BY_COUNTRY_SQL),
