@@ -1,0 +1 @@
+"""MLlib direction models, their storage and per-round curves."""

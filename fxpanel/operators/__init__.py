@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps of the panel workflow."""

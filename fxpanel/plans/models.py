@@ -17,10 +17,21 @@ from pyspark.sql import functions as F
 from fxpanel.functions.columns import is_confident
 from fxpanel.ml import curve
 from fxpanel.ml.store import cached_fit, load_model, save_model
-from fxpanel.ml.training import BOOSTED, FOREST, DirectionModel, feature_importance, fit_direction_model, score
+from fxpanel.ml.training import (
+    BOOSTED,
+    FOREST,
+    DirectionModel,
+    feature_importance,
+    fit_direction_model,
+    fit_indexer,
+    score,
+)
+from fxpanel.operators import evaluation
 from fxpanel.operators.evaluation import accuracy_summary
+from fxpanel.operators.history import country_counts
+from fxpanel.operators.splitting import research_split_order, split_per_series
 from fxpanel.operators.features import feature_names_except
-from fxpanel.plans.features import batch_features, persisted_pipeline_split, research_split
+from fxpanel.plans.features import batch_features, min_history_filter, persisted_pipeline_split, research_split
 from fxpanel.plans.panel import raw_batch
 from fxpanel.session import new_run_folder
 from fxpanel.sources import tables
@@ -132,8 +143,6 @@ def model_type_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category codes of currency and country used by the models, fitted on
     the global train rows; unseen values share index k."""
-    from fxpanel.ml.training import fit_indexer
-
     split, _ = persisted_pipeline_split(spark, data_dir)
     indexer = fit_indexer(train_rows(split), list(CATEGORICAL))
     rows = [
@@ -221,7 +230,14 @@ def research_training(
     patience rule decides on the evaluation curve; boosting without
     subsampling is deterministic, so a longer fit repeats the shorter one's
     trees and the kept model is refitted with exactly ``best_iteration``."""
-    split = research_split(spark, data_dir)
+    return research_training_on(spark, research_split(spark, data_dir), stopping, boosting)
+
+
+def research_training_on(
+    spark: SparkSession, split: DataFrame, stopping: EarlyStopping = EarlyStopping(),
+    boosting: BoostingParams = BoostingParams(),
+):
+    """Early-stopped research model on an already split research table."""
     folder = new_run_folder(spark, "research")
     split.write.mode("overwrite").parquet(f"{folder}/split")
     split = spark.read.parquet(f"{folder}/split")
@@ -252,8 +268,8 @@ def train_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(point.best_iteration, point.best_eval_accuracy, point.rounds_run)], schema)
 
 
-def research_scores(spark: SparkSession, data_dir: str) -> tuple[DirectionModel | None, DataFrame | None]:
-    model, split, _ = research_training(spark, data_dir)
+def research_scores(spark: SparkSession, split: DataFrame) -> tuple[DirectionModel | None, DataFrame | None]:
+    model, split, _ = research_training_on(spark, split)
     if model is None:
         return None, None
     scored = score(model, test_rows(split), ["currency", "country", "date", "target"])
@@ -269,16 +285,11 @@ def research_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The research preset end to end: long-history countries, per-series
     split, early-stopped boosting, test rows scored with a confidence flag;
     country counts, reports, importances and the model are written beside."""
-    from fxpanel.operators import evaluation
-    from fxpanel.operators.history import country_counts
-    from fxpanel.operators.history import min_history_filter
-    from fxpanel.plans.features import research_table
-
     folder = new_run_folder(spark, "research-job")
-    country_counts(min_history_filter(research_table(spark, data_dir))).write.mode("overwrite").parquet(
-        f"{folder}/country_counts"
-    )
-    model, scored = research_scores(spark, data_dir)
+    rows = min_history_filter(spark, data_dir)
+    country_counts(rows).write.mode("overwrite").parquet(f"{folder}/country_counts")
+    split = split_per_series(rows, research_split_order(rows))
+    model, scored = research_scores(spark, split)
     if model is None:
         return spark.createDataFrame([], RESEARCH_SCHEMA)
     scored = scored.select("currency", "country", "date", "target", "probability", "prediction", "confident")

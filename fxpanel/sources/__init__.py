@@ -1,0 +1 @@
+"""Readers with declared schemas, CSV ingest and writers."""
