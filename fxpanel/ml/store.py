@@ -25,6 +25,9 @@ from fxpanel.ml.training import DirectionModel
 from fxpanel.session import model_root
 
 META = "fxpanel_meta"
+# Version of the model pipeline layout; part of every fingerprint, so a
+# change of stages never reuses a model saved by an older layout.
+LAYOUT_VERSION = 1
 
 
 def save_model(spark: SparkSession, model: DirectionModel, path: str, name: str) -> str:
@@ -59,7 +62,9 @@ def fingerprint(df: DataFrame, extra: dict) -> str:
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h"),
     ).first()
-    text = json.dumps({"n": row["n"], "h": str(row["h"]), **extra}, sort_keys=True, default=str)
+    text = json.dumps(
+        {"n": row["n"], "h": str(row["h"]), "layout": LAYOUT_VERSION, **extra}, sort_keys=True, default=str
+    )
     return hashlib.sha256(text.encode()).hexdigest()[:24]
 
 
