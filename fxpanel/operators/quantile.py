@@ -15,7 +15,7 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxpanel.functions.columns import is_present
@@ -140,3 +140,58 @@ def approx_quantile(df: DataFrame, column: str, q: float, accuracy: int = SKETCH
     ).first()
     n = int(row["n"])
     return Quantile(None if n == 0 else float(row["t"]), n)
+
+
+# Groups up to this size are ranked directly inside one task each.
+MAX_DIRECT_GROUP = 50_000
+
+
+def exact_group_quantiles(df: DataFrame, groups: list[str], column: str, q: float) -> DataFrame:
+    """Exact ``q`` quantile of ``column`` per group, as ``(*groups, threshold,
+    n_values)``, by the same interpolation as ``exact_quantile``.
+
+    Small groups are ranked directly.  For a large group, a sketch brackets
+    the wanted ranks; the rows below the bracket are only counted, and only
+    the bracket -- a few thousandths of the group -- is ranked.  Every step
+    is a grouped aggregate, a join with the per-group table or a window over
+    bracket rows, so no task ever holds a whole large group."""
+    values = df.select(*groups, F.col(column).alias("v")).where(is_present("v"))
+    margin = 10.0 / SKETCH_ACCURACY
+    fq = Fraction(str(q))
+    stats = values.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", [max(0.0, q - margin), min(1.0, q + margin)], SKETCH_ACCURACY).alias("_b"),
+    )
+    # rank i = floor(q * (n - 1)) and its fraction, in exact rational arithmetic
+    num, den = fq.numerator, fq.denominator
+    stats = stats.select(
+        *groups,
+        "n",
+        F.floor(F.lit(num) * (F.col("n") - 1) / F.lit(den)).cast("bigint").alias("_i"),
+        (((F.lit(num) * (F.col("n") - 1)) % F.lit(den)) / F.lit(float(den))).alias("_f"),
+        F.when(F.col("n") > MAX_DIRECT_GROUP, F.col("_b")[0]).alias("_lo"),
+        F.when(F.col("n") > MAX_DIRECT_GROUP, F.col("_b")[1]).alias("_hi"),
+    )
+    joined = values.join(stats, list(groups), "inner")
+    in_bracket = F.col("_lo").isNull() | ((F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi")))
+    below = joined.where(F.col("_lo").isNotNull() & (F.col("v") < F.col("_lo"))).groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("_below")
+    )
+    bracket = joined.where(in_bracket)
+    w = Window.partitionBy(*groups).orderBy("v")
+    ranked = bracket.join(below, list(groups), "left").withColumn("_below", F.coalesce("_below", F.lit(0)))
+    ranked = ranked.withColumn("_r", F.row_number().over(w) - 1 + F.col("_below"))
+    picked = ranked.where((F.col("_r") == F.col("_i")) | (F.col("_r") == F.col("_i") + 1)).groupBy(*groups).agg(
+        F.max(F.when(F.col("_r") == F.col("_i"), F.col("v"))).alias("_v0"),
+        F.max(F.when(F.col("_r") == F.col("_i") + 1, F.col("v"))).alias("_v1"),
+    )
+    out = stats.join(picked, list(groups), "left")
+    value = F.col("_v0") + F.col("_f") * (F.coalesce(F.col("_v1"), F.col("_v0")) - F.col("_v0"))
+    missed = F.col("_v0").isNull()
+    return out.select(
+        *groups,
+        F.when(missed, F.raise_error(F.lit("quantile bracket missed its rank"))).otherwise(value).cast("double").alias(
+            "threshold"
+        ),
+        F.col("n").alias("n_values"),
+    )

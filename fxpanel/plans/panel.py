@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fxpanel.functions.columns import calendar_day, utc_day
 from fxpanel.operators import cleaning, quality
 from fxpanel.operators.ordering import global_positions
-from fxpanel.operators.quantile import approx_quantile, exact_quantile
+from fxpanel.operators.quantile import approx_quantile, exact_group_quantiles, exact_quantile
 from fxpanel.operators.series import ascending
 from fxpanel.sources import tables
 from fxpanel.sources.tables import BATCH_SCHEMA, read_declared, table_path
@@ -167,6 +167,26 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def threshold_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar year of the cleaned panel: the exact 0.4 quantile of
+    7-day volatility, next to the threshold stored with the latest pipeline
+    model run -- a check that a stored threshold still fits the data.  Only
+    the run's two scalars reach the driver."""
+    cleaned = cleaned_panel(spark, data_dir).withColumn("year", F.year(calendar_day("date")))
+    per_year = exact_group_quantiles(cleaned, ["year"], "rolling_7d_vol", VOLATILITY_QUANTILE)
+    run = cleaning.stored_threshold_run(tables.model_runs(spark, data_dir), "pipeline").first()
+    run_id = None if run is None else run["run_id"]
+    stored = None if run is None else run["vol_threshold"]
+    return per_year.select(
+        F.col("year").cast("int").alias("year"),
+        "n_values",
+        "threshold",
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        F.lit(stored).cast("double").alias("stored_threshold"),
+        F.try_divide(F.col("threshold"), F.lit(stored).cast("double")).alias("ratio"),
+    )
+
+
 # Reference SQL (DuckDB) over the tables registered as views under their
 # names; the tests compare each job above with its statement.
 
@@ -301,3 +321,24 @@ SELECT currency, country, min(day) AS first_day, max(day) AS last_day, CAST(sum(
        CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_days
 FROM g GROUP BY currency, country
 """
+
+THRESHOLD_DRIFT_SQL = f"""
+WITH v AS (
+  SELECT year(CAST(substr(date, 1, 10) AS DATE)) AS year, rolling_7d_vol AS x FROM ({CLEANED_PANEL_SQL})
+  WHERE rolling_7d_vol IS NOT NULL AND NOT isnan(rolling_7d_vol)
+),
+r AS (SELECT year, x, row_number() OVER (PARTITION BY year ORDER BY x) - 1 AS i FROM v),
+n AS (SELECT year, count(*) AS n, 2 * (count(*) - 1) // 5 AS i, (2 * (count(*) - 1) % 5) / 5.0 AS f FROM v GROUP BY year),
+run AS (
+  SELECT run_id, vol_threshold FROM model_runs
+  WHERE preset = 'pipeline' AND vol_threshold IS NOT NULL AND NOT isnan(vol_threshold)
+  ORDER BY trained_at DESC, run_id DESC LIMIT 1
+),
+t AS (
+  SELECT n.year, n.n AS n_values, lo.x + n.f * (coalesce(hi.x, lo.x) - lo.x) AS threshold
+  FROM n JOIN r lo ON lo.year = n.year AND lo.i = n.i LEFT JOIN r hi ON hi.year = n.year AND hi.i = n.i + 1
+)
+SELECT CAST(t.year AS INTEGER) AS year, t.n_values, t.threshold, run.run_id, run.vol_threshold AS stored_threshold,
+       CASE WHEN run.vol_threshold = 0 THEN NULL ELSE t.threshold / run.vol_threshold END AS ratio
+FROM t LEFT JOIN run ON true
+"""

@@ -91,3 +91,24 @@ def test_global_positions_are_gap_free_and_ordered(spark):
 def test_global_positions_of_empty_input(spark):
     df = spark.createDataFrame([], "k string").where(F.lit(False))
     assert global_positions(df, ascending(["k"])).count() == 0
+
+
+@pytest.mark.parametrize("direct", [50_000, 100])
+def test_group_quantiles_match_brute_force(spark, monkeypatch, direct):
+    monkeypatch.setattr(quantile, "MAX_DIRECT_GROUP", direct)
+    rng = random.Random(13)
+    rows = []
+    for g, size in (("a", 5000), ("b", 3), ("c", 1), ("d", 2500)):
+        ties = g == "d"
+        rows += [(g, v) for v in make_values(rng.randint(0, 999), size, ties)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(6)
+    got = {r["g"]: (r["threshold"], r["n_values"]) for r in quantile.exact_group_quantiles(df, ["g"], "x", 0.4).collect()}
+    for g in {r[0] for r in rows}:
+        vals = [v for k, v in rows if k == g]
+        want = brute_quantile(vals, 0.4)
+        n = sum(1 for v in vals if v is not None and not math.isnan(v))
+        if want is None:
+            assert g not in got
+        else:
+            assert got[g][1] == n
+            assert got[g][0] == pytest.approx(want, rel=1e-12, abs=1e-12)

@@ -23,6 +23,7 @@ CASES = {
     "concat_groups": (panel.concat_groups, panel.PANEL_AND_BATCH_SQL),
     "batch_parquet_scan": (panel.batch_parquet_scan, panel.BATCH_SCAN_SQL),
     "series_coverage": (panel.series_coverage, panel.SERIES_COVERAGE_SQL),
+    "threshold_drift": (panel.threshold_drift, panel.THRESHOLD_DRIFT_SQL),
     "direction_label": (features.direction_label, features.DIRECTION_LABEL_SQL),
     "lag_features": (features.lag_features, features.LAG_FEATURES_SQL),
     "lag_grid": (features.lag_grid, features.LAG_GRID_SQL),
