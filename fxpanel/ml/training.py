@@ -10,6 +10,7 @@ checkpoints of the boosting state in the cluster's checkpoint folder.
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -29,6 +30,11 @@ FOREST = "random_forest"
 # MLlib's default number of bins; raised when a categorical column has more values.
 DEFAULT_MAX_BINS = 32
 
+# Training rows per partition.  Tree learning runs one small aggregation per
+# tree level, so on modest data fewer, fuller partitions mean fewer tasks per
+# level; large data keeps one partition per this many rows.
+ROWS_PER_PARTITION = 500_000
+
 
 @dataclass
 class DirectionModel:
@@ -151,6 +157,9 @@ def fit_direction_model(
         raise ValueError(f"unknown model type {model_type!r}")
     assembler = VectorAssembler(inputCols=assembled_inputs(features), outputCol="features", handleInvalid="error")
     rows = train.select(*features, F.col(label).cast("double").alias("_label"))
+    wanted = max(2, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    if wanted < rows.rdd.getNumPartitions():
+        rows = rows.coalesce(wanted)
     pipeline = Pipeline(stages=[indexer, finite_inputs(features), assembler, clf]).fit(rows)
     return DirectionModel(pipeline, list(features), model_type, threshold, params)
 
