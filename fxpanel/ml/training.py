@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, StringIndexerModel, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +30,14 @@ FOREST = "random_forest"
 # MLlib's default number of bins; raised when a categorical column has more values.
 DEFAULT_MAX_BINS = 32
 
+# Above this many values in a key column the trees get a smoothed target
+# encoding of the key (the share of up moves for that value, pulled towards
+# the overall share) instead of the category itself, so the number of bins --
+# and the size of every tree-level aggregation -- stays fixed however many
+# countries the panel holds.  Unseen values and null get the overall share.
+MAX_TREE_CATEGORIES = 256
+TARGET_SMOOTHING = 20.0
+
 # Training rows per partition.  Tree learning runs one small aggregation per
 # tree level, so on modest data fewer, fuller partitions mean fewer tasks per
 # level; large data keeps one partition per this many rows.
@@ -65,9 +73,19 @@ def finite_column(name: str) -> str:
     return f"{name}__finite"
 
 
-def assembled_inputs(features: list[str], categorical=CATEGORICAL) -> list[str]:
+def target_column(name: str) -> str:
+    return f"{name}__target"
+
+
+def assembled_inputs(features: list[str], categorical=CATEGORICAL, encoded=()) -> list[str]:
     cats = set(c for c in categorical if c in features)
-    return [index_column(c) if c in cats else finite_column(c) for c in features]
+
+    def name(c):
+        if c in encoded:
+            return target_column(c)
+        return index_column(c) if c in cats else finite_column(c)
+
+    return [name(c) for c in features]
 
 
 def finite_inputs(features: list[str], categorical=CATEGORICAL) -> SQLTransformer:
@@ -96,11 +114,16 @@ def fit_indexer(train: DataFrame, features: list[str], categorical=CATEGORICAL)
     ).fit(train)
 
 
-def _max_bins(indexer: StringIndexerModel) -> int:
-    sizes = [len(labels) + 1 for labels in indexer.labelsArray]
+def _max_bins(indexer: StringIndexerModel, encoded=()) -> int:
+    sizes = [len(labels) + 1 for c, labels in zip(indexer.getInputCols(), indexer.labelsArray) if c not in encoded]
     return max([DEFAULT_MAX_BINS] + sizes)
 
 
+def target_encoded(indexer: StringIndexerModel) -> list[str]:
+    """Key columns with too many values to be tree categories."""
+    return [c for c, labels in zip(indexer.getInputCols(), indexer.labelsArray) if len(labels) + 1 > MAX_TREE_CATEGORIES]
+
+
 def boosted_classifier(params: BoostingParams, max_bins: int, max_iter: int | None = None) -> GBTClassifier:
     return GBTClassifier(
         featuresCol="features",
@@ -144,7 +167,8 @@ def fit_direction_model(
     """Fit one binary direction classifier on the training rows."""
     ensure_checkpointing(train.sparkSession)
     indexer = fit_indexer(train, features)
-    bins = _max_bins(indexer)
+    encoded = target_encoded(indexer)
+    bins = _max_bins(indexer, encoded)
     if model_type == BOOSTED:
         clf = boosted_classifier(boosting, bins, max_iter)
         params = asdict(boosting)
@@ -155,12 +179,26 @@ def fit_direction_model(
         params = asdict(forest)
     else:
         raise ValueError(f"unknown model type {model_type!r}")
-    assembler = VectorAssembler(inputCols=assembled_inputs(features), outputCol="features", handleInvalid="error")
+    assembler = VectorAssembler(
+        inputCols=assembled_inputs(features, encoded=encoded), outputCol="features", handleInvalid="error"
+    )
     rows = train.select(*features, F.col(label).cast("double").alias("_label"))
     wanted = max(2, math.ceil(rows.count() / ROWS_PER_PARTITION))
     if wanted < rows.rdd.getNumPartitions():
         rows = rows.coalesce(wanted)
-    pipeline = Pipeline(stages=[indexer, finite_inputs(features), assembler, clf]).fit(rows)
+    stages = [indexer, finite_inputs(features)]
+    if encoded:
+        stages.append(
+            TargetEncoder(
+                inputCols=[index_column(c) for c in encoded],
+                outputCols=[target_column(c) for c in encoded],
+                labelCol="_label",
+                targetType="binary",
+                handleInvalid="keep",
+                smoothing=TARGET_SMOOTHING,
+            )
+        )
+    pipeline = Pipeline(stages=stages + [assembler, clf]).fit(rows)
     return DirectionModel(pipeline, list(features), model_type, threshold, params)
 
 

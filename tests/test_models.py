@@ -89,6 +89,24 @@ def test_per_country_scoring_without_label_or_rows(spark, boosted, rows):
     assert empty.count() == 0 and empty.columns == out.columns
 
 
+def test_many_categories_use_target_encoding(monkeypatch, spark, rows):
+    from fxpanel.ml import training
+
+    monkeypatch.setattr(training, "MAX_TREE_CATEGORIES", 10)
+    model = fit_direction_model(rows.where("split = 'train'"), FEATURES, BOOSTED, max_iter=4)
+    assert training.target_encoded(model.indexer) == ["country"]
+    new = spark.createDataFrame(
+        [("C1", "Nowhere", 0.5, 0.0, 0.0), ("C1", None, -0.5, 0.0, 0.0)],
+        "currency string, country string, signal double, noise double, other double",
+    )
+    assert [r["prediction"] for r in score(model, new).collect()] == [1, 0]
+    out = score(model, rows.where("split = 'test'"), ["target"]).collect()
+    acc = sum(r["prediction"] == r["target"] for r in out) / len(out)
+    assert acc > 0.9
+    last = curve.train_eval_curve(spark, model, rows).where("round = 4").first()
+    assert last["eval_accuracy"] == pytest.approx(acc)
+
+
 def test_forest_type(rows):
     forest = fit_direction_model(rows.where("split = 'train'"), FEATURES, FOREST, forest=ForestParams(num_trees=10))
     out = score(forest, rows.where("split = 'test'"), ["target"]).collect()
