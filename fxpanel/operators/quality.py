@@ -20,7 +20,7 @@ def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds)
 
 
-def _checks_row(pairs: list[tuple[str, Column]]) -> Column:
+def _named_counts(pairs: list[tuple[str, Column]]) -> Column:
     return F.inline(F.array(*[F.struct(F.lit(name).alias("check"), c.cast("bigint").alias("n")) for name, c in pairs]))
 
 
@@ -43,7 +43,7 @@ def panel_validation(panel: DataFrame) -> DataFrame:
         F.count_if(F.col("country") != F.regexp_replace("country", r"^\s+|\s+$", "")).alias("padded_country"),
     )
     simple = row_checks.select(
-        _checks_row(
+        _named_counts(
             [
                 (name, F.col(name))
                 for name in (
@@ -61,7 +61,7 @@ def panel_validation(panel: DataFrame) -> DataFrame:
     )
     distinct = _distinct_rows(panel)
     repeated = distinct.agg((F.coalesce(F.sum("_mult"), F.lit(0)) - F.count(F.lit(1))).alias("n")).select(
-        _checks_row([("repeated_rows", F.col("n"))])
+        _named_counts([("repeated_rows", F.col("n"))])
     )
     keyed = distinct.where(
         F.col("currency").isNotNull() & F.col("country").isNotNull() & ~is_bad_date_text("date")
@@ -70,7 +70,7 @@ def panel_validation(panel: DataFrame) -> DataFrame:
         keyed.groupBy("currency", "country", "_day")
         .agg(F.count(F.lit(1)).alias("_distinct"))
         .agg(F.count_if(F.col("_distinct") >= 2).alias("n"))
-        .select(_checks_row([("conflicting_keys", F.col("n"))]))
+        .select(_named_counts([("conflicting_keys", F.col("n"))]))
     )
     return simple.unionByName(repeated).unionByName(conflicting)
 
