@@ -28,7 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -180,9 +180,15 @@ def feature_rows(processed: DataFrame) -> DataFrame:
     return drop_incomplete_rows(rows.select(*ordered))
 
 
+def utc_hour(ts: str) -> Column:
+    """Start of the whole UTC hour holding the instant, whatever the
+    session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / F.lit(3600)) * F.lit(3600))
+
+
 def window_partials(processed: DataFrame) -> DataFrame:
     """Per event hour, partial counts of one micro-batch's kept messages."""
-    hour = F.date_trunc("hour", F.col("event_time"))
+    hour = utc_hour("event_time")
     ok = ~F.col("late")
     present = ok & ~is_missing("pct_change_1d")
     return processed.groupBy(hour.alias("window_start")).agg(
@@ -195,7 +201,7 @@ def window_partials(processed: DataFrame) -> DataFrame:
 
 
 def window_series(processed: DataFrame) -> DataFrame:
-    hour = F.date_trunc("hour", F.col("event_time"))
+    hour = utc_hour("event_time")
     return processed.where(~F.col("late")).select(hour.alias("window_start"), "currency", "country").distinct()
 
 
