@@ -59,20 +59,19 @@ def panel_validation(panel: DataFrame) -> DataFrame:
             ]
         )
     )
+    # One pass over the distinct rows serves both row-identity checks: per
+    # series-day key, the distinct rows and all rows they stand for.
     distinct = _distinct_rows(panel)
-    repeated = distinct.agg((F.coalesce(F.sum("_mult"), F.lit(0)) - F.count(F.lit(1))).alias("n")).select(
-        _named_counts([("repeated_rows", F.col("n"))])
+    day = F.when(~is_bad_date_text("date"), calendar_day("date"))
+    per_key = distinct.groupBy("currency", "country", day.alias("_day")).agg(
+        F.count(F.lit(1)).alias("_distinct"), F.sum("_mult").alias("_rows")
     )
-    keyed = distinct.where(
-        F.col("currency").isNotNull() & F.col("country").isNotNull() & ~is_bad_date_text("date")
-    ).withColumn("_day", calendar_day("date"))
-    conflicting = (
-        keyed.groupBy("currency", "country", "_day")
-        .agg(F.count(F.lit(1)).alias("_distinct"))
-        .agg(F.count_if(F.col("_distinct") >= 2).alias("n"))
-        .select(_named_counts([("conflicting_keys", F.col("n"))]))
-    )
-    return simple.unionByName(repeated).unionByName(conflicting)
+    keyed = F.col("currency").isNotNull() & F.col("country").isNotNull() & F.col("_day").isNotNull()
+    identity = per_key.agg(
+        (F.coalesce(F.sum("_rows"), F.lit(0)) - F.coalesce(F.sum("_distinct"), F.lit(0))).alias("repeated_rows"),
+        F.count_if(keyed & (F.col("_distinct") >= 2)).alias("conflicting_keys"),
+    ).select(_named_counts([("repeated_rows", F.col("repeated_rows")), ("conflicting_keys", F.col("conflicting_keys"))]))
+    return simple.unionByName(identity)
 
 
 def duplicate_panel_keys(panel: DataFrame) -> DataFrame:
