@@ -31,6 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fxpanel.functions.columns import is_missing
@@ -234,7 +235,7 @@ def batch_writer(outputs: FeedOutputs, scorer=None):
     return write
 
 
-def run_feed(
+def start_feed(
     spark: SparkSession,
     feed_folder: str,
     file_glob: str,
@@ -242,23 +243,39 @@ def run_feed(
     threshold: float | None,
     scorer=None,
     max_files_per_trigger: int = 1,
-    timeout_seconds: int | None = None,
-) -> FeedOutputs:
-    """Process every file available in the feed folder (or file) once and
-    stop; a second call with the same folder resumes from its checkpoint."""
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start the feed query.  With ``processing_time`` (for example
+    ``"23 seconds"``) it keeps running and picks up new files as they land;
+    without it, it processes what is available and stops."""
     outputs = FeedOutputs(folder)
     stream = read_feed_stream(spark, feed_folder, file_glob, max_files_per_trigger)
-    query = (
+    writer = (
         processed_feed(stream, threshold)
         .writeStream.foreachBatch(batch_writer(outputs, scorer))
         .option("checkpointLocation", outputs.path("_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
     )
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_feed(
+    spark: SparkSession,
+    feed_folder: str,
+    file_glob: str,
+    folder: str,
+    threshold: float | None,
+    scorer=None,
+    max_files_per_trigger: int = 1,
+    timeout_seconds: int | None = None,
+) -> FeedOutputs:
+    """Process every file available in the feed folder once and stop; a
+    second call with the same folder resumes from its checkpoint."""
+    query = start_feed(spark, feed_folder, file_glob, folder, threshold, scorer, max_files_per_trigger)
     query.awaitTermination(timeout_seconds)
     if query.exception() is not None:
         raise query.exception()
-    return outputs
+    return FeedOutputs(folder)
 
 
 def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

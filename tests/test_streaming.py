@@ -67,3 +67,22 @@ def test_stop_and_restart(spark, tmp_path, threshold):
     check_outputs(spark, out)
     rerun = feed.run_feed(spark, str(landing), "*.parquet", target, threshold)
     check_outputs(spark, rerun)
+
+
+def test_continuous_trigger_picks_up_new_files(spark, tmp_path, threshold):
+    staging = tmp_path / "staging"
+    landing = tmp_path / "landing"
+    staging.mkdir()
+    landing.mkdir()
+    paths = arrival_files(str(staging), 4)
+    os.link(paths[0], landing / os.path.basename(paths[0]))
+    target = str(tmp_path / "out")
+    query = feed.start_feed(spark, str(landing), "*.parquet", target, threshold, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        for p in paths[1:]:
+            os.link(p, landing / os.path.basename(p))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    check_outputs(spark, feed.FeedOutputs(target))
