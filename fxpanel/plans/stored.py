@@ -69,6 +69,19 @@ def prediction_monitor(spark: SparkSession, data_dir: str, hours: int = 24) -> D
     return ops.monitor(recent, tables.panel(spark, data_dir), first_day)
 
 
+def calibration_report(spark: SparkSession, data_dir: str, buckets: int = 10) -> DataFrame:
+    """Per run and probability bucket (tenths by default): stored predictions
+    paired with their true labels, their mean predicted probability and the
+    share that actually went up.  A well-calibrated run has the two close."""
+    aligned = align_predictions(spark, data_dir).where(F.col("probability").isNotNull() & ~F.isnan("probability"))
+    bucket = F.least(F.floor(F.col("probability") * F.lit(buckets)), F.lit(buckets - 1)).cast("int")
+    return aligned.groupBy("run_id", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col("target").cast("double")).alias("up_share"),
+    )
+
+
 # Reference SQL (DuckDB) over the tables registered as views under their
 # names; the tests compare each job above with its statement.
 
@@ -129,3 +142,11 @@ SELECT r.run_id, CAST(timezone('UTC', r.date) AS DATE) AS date, r.currency, r.co
 FROM recent r LEFT JOIN actual a
   ON r.currency = a.currency AND r.country = a.country AND CAST(timezone('UTC', r.date) AS DATE) = a.day
 """
+
+CALIBRATION_SQL = f"""
+SELECT run_id, CAST(least(floor(probability * 10), 9) AS INTEGER) AS bucket, count(*) AS n,
+       avg(probability) AS mean_probability, avg(CAST(target AS DOUBLE)) AS up_share
+FROM ({ALIGNED_PREDICTIONS_SQL})
+WHERE probability IS NOT NULL AND NOT isnan(probability)
+GROUP BY 1, 2
+"""

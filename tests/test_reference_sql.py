@@ -47,6 +47,7 @@ CASES = {
     "accuracy_by_country": (stored.accuracy_by_country, stored.ACCURACY_BY_COUNTRY_SQL),
     "daily_prediction_summary": (stored.daily_prediction_summary, stored.DAILY_SUMMARY_SQL),
     "prediction_monitor": (stored.prediction_monitor, stored.PREDICTION_MONITOR_SQL),
+    "calibration_report": (stored.calibration_report, stored.CALIBRATION_SQL),
 }
 
 
