@@ -7,8 +7,9 @@ A series is bounded by the calendar (one row per business day), so the
 window never holds more than a few thousand rows per series.
 
 Rows whose currency or country is null belong to no series: their label is
-0 and their lags are null.  They are spread over the window partitions by a
-hash of the whole row rather than piled into one "null" partition.
+0 and their lags are null.  They bypass the window altogether (a second,
+filtered read of the same input), so any number of them -- copies included --
+never gathers in one window partition.
 """
 
 from __future__ import annotations
@@ -52,11 +53,9 @@ def has_series(keys: tuple[str, ...] = KEYS) -> Column:
     return cond
 
 
-def series_window(df: DataFrame, order: list[str], keys: tuple[str, ...] = KEYS):
-    """Window over each series in the given order.  Rows without a series get
-    a partition of their own content hash instead of one shared null group."""
-    spread = F.when(~has_series(keys), F.xxhash64(*[F.col(c) for c in df.columns]))
-    return Window.partitionBy(*[F.col(k) for k in keys], spread).orderBy(*ascending(order))
+def series_window(order: list[str], keys: tuple[str, ...] = KEYS):
+    """Window over each series in the given order."""
+    return Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*ascending(order))
 
 
 def label_and_lags(
@@ -70,13 +69,17 @@ def label_and_lags(
     """Add the next-move label (1 when the next row's value is > 0, else 0;
     the last row of a series gets 0) and the requested lags, all over one
     window.  ``lagged`` maps a source column to ``{offset: output name}``."""
-    w = series_window(df, order, keys)
-    in_series = has_series(keys)
-    new = {}
+    w = series_window(order, keys)
+    in_series = df.where(has_series(keys))
+    no_series = df.where(~has_series(keys))
+    windowed, constant = {}, {}
     if label_source is not None:
         nxt = F.lead(F.col(label_source), 1).over(w)
-        new[label] = F.when(in_series, positive_direction(nxt)).otherwise(F.lit(0)).cast("int")
+        windowed[label] = positive_direction(nxt)
+        constant[label] = F.lit(0).cast("int")
     for source, outputs in lagged.items():
+        types = dict(df.dtypes)
         for k, name in outputs.items():
-            new[name] = F.when(in_series, F.lag(F.col(source), k).over(w))
-    return df.withColumns(new)
+            windowed[name] = F.lag(F.col(source), k).over(w)
+            constant[name] = F.lit(None).cast(types[source])
+    return in_series.withColumns(windowed).unionByName(no_series.withColumns(constant))
