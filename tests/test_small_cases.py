@@ -207,3 +207,30 @@ def test_empty_evaluation(spark):
     report = evaluation.classification_report(df).collect()
     assert len(report) == 5 and all(r["support"] == 0 for r in report)
     assert sum(r["n"] for r in evaluation.confusion_matrix(df).collect()) == 0
+
+
+def test_empty_batch_gives_empty_features_with_full_schema(spark):
+    from fxpanel.plans.features import PIPELINE_LAG_COLUMNS, batch_features
+    from fxpanel.plans.panel import panel_threshold, raw_batch
+    from fxpanel.sources import tables
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    empty = raw_batch(spark, folder).where(F.lit(False))
+    out = batch_features(tables.panel(spark, folder), empty, panel_threshold(spark, folder).value)
+    assert out.count() == 0
+    assert out.columns[:3] == ["date", "currency", "country"] and out.columns[-2:] == ["mom7", "mom30"]
+    assert all(c in out.columns for c in PIPELINE_LAG_COLUMNS) and "target" not in out.columns
+
+
+def test_monitor_of_no_predictions(spark):
+    from fxpanel.operators.predictions import monitor, trailing_window
+    from fxpanel.sources import tables
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    none = tables.predictions(spark, folder).where(F.lit(False))
+    recent, first_day = trailing_window(none)
+    assert first_day is None
+    out = monitor(recent, tables.panel(spark, folder), first_day)
+    assert out.count() == 0 and "actual_up" in out.columns
