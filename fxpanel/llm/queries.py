@@ -12,6 +12,7 @@ from fxpanel.llm import (
     byte_pairs,
     decontamination,
     embedding_links,
+    language_model,
     packing,
     personal_data,
     secret_spans,
@@ -125,3 +126,12 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of every vector at a cosine of 0.95 or more."""
     return embedding_links.link_vectors(read_table(spark, folder, "embeddings"), 0.95)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 likelihood of every document under a recurrent language model and
+    under plain word counts, both learned from six sevenths of the documents."""
+    documents = read_table(spark, folder, "documents")
+    held_out = hash_bucket(F.col("doc_id"), 7) == 2
+    scored = language_model.score_documents(documents, documents.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
