@@ -160,20 +160,25 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     return found.withColumn("spans", F.concat(*each)).drop(*names)
 
 
+def _redacted(parts: Column, kind: Kind) -> Column:
+    """Gaps and matches as strings, kept matches replaced by the kind."""
+
+    def written(part: Column) -> Column:
+        value = F.when(part["kept"], F.lit(f"[{kind.name.upper()}]")).otherwise(F.coalesce(part["value"], F.lit("")))
+        return F.concat(part["gap"], value)
+
+    return F.transform(parts, written)
+
+
 def redact_personal_data(documents: DataFrame) -> DataFrame:
     """``documents`` with every span of personal data in ``text`` replaced by
     its kind in brackets, such as ``[EMAIL]``.  Kinds are replaced one after
     the other.  Texts without any, nulls included, stay as they are."""
     for kind in KINDS:
         parts = F.col("__parts")
-
-        def written(part: Column, label: str = f"[{kind.name.upper()}]") -> Column:
-            value = F.when(part["kept"], F.lit(label)).otherwise(F.coalesce(part["value"], F.lit("")))
-            return F.concat(part["gap"], value)
-
         text = F.col("text")
         documents = documents.withColumn("__parts", F.when(_has(text, kind), _parts(text, kind)))
         documents = documents.withColumn(
-            "text", F.when(parts.isNotNull(), F.array_join(F.transform(parts, written), "")).otherwise(text)
+            "text", F.when(parts.isNotNull(), F.array_join(_redacted(parts, kind), "")).otherwise(text)
         ).drop("__parts")
     return documents

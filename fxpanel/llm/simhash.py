@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxpanel.llm.components import local_labels, smallest_reachable, whole_groups
+from fxpanel.llm.tables import row_key
 from fxpanel.session import materialize, ship_package
 
 BITS = 64
@@ -262,10 +263,10 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -
 
 
 def keep_first_of_groups(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """One row of ``documents`` for each group of :func:`near_duplicates`: that
-    with the smallest doc_id.  Of rows that repeat this id one is kept; rows
-    with a null id are kept only where their group has no other."""
+    """``documents`` with one document of each group of :func:`near_duplicates`:
+    that with the smallest doc_id.  Rows that repeat both id and text are kept
+    once.  Rows with a null id are not compared by fingerprint and stay."""
     found = near_duplicates(documents, shingle, distance)
-    dropped = found.where("doc_id <> component_id or (doc_id is null and component_id is not null)")
-    kept = documents.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id"]).select(*documents.columns)
+    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
+    kept = documents.join(dropped, "doc_id", "left_anti").withColumn("__key", row_key())
+    return kept.dropDuplicates(["__key"]).select(*documents.columns)
