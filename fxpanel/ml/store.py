@@ -17,6 +17,7 @@ import hashlib
 import json
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from fxpanel.session import model_root
 META = "fxpanel_meta"
 # Version of the model pipeline layout; part of every fingerprint, so a
 # change of stages never reuses a model saved by an older layout.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def save_model(spark: SparkSession, model: DirectionModel, path: str, name: str) -> str:
@@ -76,13 +77,16 @@ def cached_fit(
     name: str = "model",
 ) -> DirectionModel:
     """Load the model trained on these rows with these settings, or fit,
-    save and return it."""
+    save and return it.  The side file is written last, so a model without one
+    was never finished; any other failure to load is raised."""
     key = fingerprint(train, settings)
     folder = f"{model_root(spark)}/{key}"
     try:
-        return load_model(spark, folder, name)
-    except Exception:
-        pass
-    model = fit()
-    save_model(spark, model, folder, name)
+        spark.read.text(f"{folder}/{name}/{META}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        model = fit()
+        save_model(spark, model, folder, name)
+        return model
     return load_model(spark, folder, name)

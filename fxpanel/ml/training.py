@@ -21,21 +21,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxpanel.functions.columns import threshold_prediction
-from fxpanel.session import ensure_checkpointing
+from fxpanel.session import ensure_checkpointing, materialize
 from fxpanel.spec import CATEGORICAL, TARGET, BoostingParams, ForestParams
 
 BOOSTED = "boosted_trees"
 FOREST = "random_forest"
 
-# MLlib's default number of bins; raised when a categorical column has more values.
-DEFAULT_MAX_BINS = 32
-
-# Above this many values in a key column the trees get a smoothed target
-# encoding of the key (the share of up moves for that value, pulled towards
-# the overall share) instead of the category itself, so the number of bins --
-# and the size of every tree-level aggregation -- stays fixed however many
+# Key columns reach the trees as a smoothed target encoding: the share of up
+# moves for that value, pulled towards the overall share.  The number of bins,
+# and with it every tree-level aggregation, stays the same however many
 # countries the panel holds.  Unseen values and null get the overall share.
-MAX_TREE_CATEGORIES = 256
 TARGET_SMOOTHING = 20.0
 
 # Training rows per partition.  Tree learning runs one small aggregation per
@@ -77,15 +72,8 @@ def target_column(name: str) -> str:
     return f"{name}__target"
 
 
-def assembled_inputs(features: list[str], categorical=CATEGORICAL, encoded=()) -> list[str]:
-    cats = set(c for c in categorical if c in features)
-
-    def name(c):
-        if c in encoded:
-            return target_column(c)
-        return index_column(c) if c in cats else finite_column(c)
-
-    return [name(c) for c in features]
+def assembled_inputs(features: list[str], categorical=CATEGORICAL) -> list[str]:
+    return [target_column(c) if c in categorical else finite_column(c) for c in features]
 
 
 def finite_inputs(features: list[str], categorical=CATEGORICAL) -> SQLTransformer:
@@ -114,17 +102,7 @@ def fit_indexer(train: DataFrame, features: list[str], categorical=CATEGORICAL)
     ).fit(train)
 
 
-def _max_bins(indexer: StringIndexerModel, encoded=()) -> int:
-    sizes = [len(labels) + 1 for c, labels in zip(indexer.getInputCols(), indexer.labelsArray) if c not in encoded]
-    return max([DEFAULT_MAX_BINS] + sizes)
-
-
-def target_encoded(indexer: StringIndexerModel) -> list[str]:
-    """Key columns with too many values to be tree categories."""
-    return [c for c, labels in zip(indexer.getInputCols(), indexer.labelsArray) if len(labels) + 1 > MAX_TREE_CATEGORIES]
-
-
-def boosted_classifier(params: BoostingParams, max_bins: int, max_iter: int | None = None) -> GBTClassifier:
+def boosted_classifier(params: BoostingParams, max_iter: int | None = None) -> GBTClassifier:
     return GBTClassifier(
         featuresCol="features",
         labelCol="_label",
@@ -133,13 +111,12 @@ def boosted_classifier(params: BoostingParams, max_bins: int, max_iter: int | No
         maxDepth=params.max_depth,
         stepSize=params.step_size,
         seed=params.seed,
-        maxBins=max_bins,
         cacheNodeIds=False,
         checkpointInterval=10,
     )
 
 
-def forest_classifier(params: ForestParams, max_bins: int) -> RandomForestClassifier:
+def forest_classifier(params: ForestParams) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="features",
         labelCol="_label",
@@ -148,7 +125,6 @@ def forest_classifier(params: ForestParams, max_bins: int) -> RandomForestClassi
         featureSubsetStrategy=params.feature_subset_strategy,
         minInstancesPerNode=params.min_instances_per_node,
         seed=params.seed,
-        maxBins=max_bins,
         cacheNodeIds=True,
         checkpointInterval=10,
     )
@@ -164,41 +140,41 @@ def fit_direction_model(
     max_iter: int | None = None,
     label: str = TARGET,
 ) -> DirectionModel:
-    """Fit one binary direction classifier on the training rows."""
+    """Fit one binary direction classifier on the training rows.
+
+    The assembled vectors are written to the shared checkpoint folder first:
+    every boosting round reads them again, and none repeats the feature steps."""
     ensure_checkpointing(train.sparkSession)
     indexer = fit_indexer(train, features)
-    encoded = target_encoded(indexer)
-    bins = _max_bins(indexer, encoded)
     if model_type == BOOSTED:
-        clf = boosted_classifier(boosting, bins, max_iter)
+        clf = boosted_classifier(boosting, max_iter)
         params = asdict(boosting)
         if max_iter is not None:
             params["max_iter"] = int(max_iter)
     elif model_type == FOREST:
-        clf = forest_classifier(forest, bins)
+        clf = forest_classifier(forest)
         params = asdict(forest)
     else:
         raise ValueError(f"unknown model type {model_type!r}")
-    assembler = VectorAssembler(
-        inputCols=assembled_inputs(features, encoded=encoded), outputCol="features", handleInvalid="error"
-    )
     rows = train.select(*features, F.col(label).cast("double").alias("_label"))
-    wanted = max(2, math.ceil(rows.count() / ROWS_PER_PARTITION))
-    if wanted < rows.rdd.getNumPartitions():
-        rows = rows.coalesce(wanted)
     stages = [indexer, finite_inputs(features)]
-    if encoded:
+    if indexer.getInputCols():
         stages.append(
             TargetEncoder(
-                inputCols=[index_column(c) for c in encoded],
-                outputCols=[target_column(c) for c in encoded],
+                inputCols=indexer.getOutputCols(),
+                outputCols=[target_column(c) for c in indexer.getInputCols()],
                 labelCol="_label",
                 targetType="binary",
                 handleInvalid="keep",
                 smoothing=TARGET_SMOOTHING,
             )
         )
-    pipeline = Pipeline(stages=stages + [assembler, clf]).fit(rows)
+    stages.append(VectorAssembler(inputCols=assembled_inputs(features), outputCol="features", handleInvalid="error"))
+    inputs = Pipeline(stages=stages).fit(rows)
+    vectors = inputs.transform(rows).select("features", "_label")
+    vectors = materialize(vectors, "training-vectors")
+    vectors = vectors.coalesce(max(1, math.ceil(vectors.count() / ROWS_PER_PARTITION)))
+    pipeline = PipelineModel(stages=[*inputs.stages, clf.fit(vectors)])
     return DirectionModel(pipeline, list(features), model_type, threshold, params)
 
 

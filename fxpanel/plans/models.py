@@ -13,6 +13,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from fxpanel.functions.columns import is_confident
 from fxpanel.ml import curve
@@ -76,12 +77,17 @@ def fit_cached(
     )
 
 
+def model_inputs(split: DataFrame) -> list[str]:
+    """The series keys and every numeric feature column."""
+    numeric = {f.name for f in split.schema.fields if isinstance(f.dataType, NumericType)}
+    return [c for c in feature_names_except(split) if c in CATEGORICAL or c in numeric]
+
+
 def pipeline_model(spark: SparkSession, data_dir: str, model_type: str = BOOSTED) -> tuple[DirectionModel, DataFrame]:
     """The pipeline preset's model of the given type and the split it was
     trained on."""
     split, threshold = persisted_pipeline_split(spark, data_dir)
-    features = feature_names_except(split)
-    model = fit_cached(spark, train_rows(split), features, model_type, threshold)
+    model = fit_cached(spark, train_rows(split), model_inputs(split), model_type, threshold)
     return model, split
 
 
@@ -130,7 +136,7 @@ def model_type_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both model types on the same global split: overall and confident
     accuracy on the test rows."""
     split, threshold = persisted_pipeline_split(spark, data_dir)
-    features = feature_names_except(split)
+    features = model_inputs(split)
     frames = []
     for model_type in (BOOSTED, FOREST):
         model = fit_cached(spark, train_rows(split), features, model_type, threshold)
@@ -205,14 +211,14 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
-def inference_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def inference_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score the new batch with the saved boosted model: batch features use
     the panel as lag history and the model's stored threshold; predictions
-    are written as Parquet with their dates and returned."""
-    trained, _ = pipeline_model(spark, data_dir, BOOSTED)
+    are written as Parquet with their dates and returned.  With a
+    ``model_path`` that model is loaded and no training table is built;
+    otherwise the model trained on this panel is used."""
+    model = load_model(spark, model_path) if model_path else pipeline_model(spark, data_dir, BOOSTED)[0]
     folder = new_run_folder(spark, "inference")
-    save_model(spark, trained, f"{folder}/models", MODEL_NAME)
-    model = load_model(spark, f"{folder}/models", MODEL_NAME)
     batch = tables.batch(spark, data_dir)
     features = batch_features(tables.panel(spark, data_dir), batch, model.threshold)
     scored = score(model, features.where(F.col("country").isNotNull()), ["date", "currency", "country", "pct1", "pct7", "pct30"])

@@ -17,7 +17,7 @@ from fxpanel.operators.ordering import global_positions
 from fxpanel.operators.quantile import approx_quantile, exact_group_quantiles, exact_quantile
 from fxpanel.operators.series import ascending
 from fxpanel.sources import tables
-from fxpanel.sources.tables import BATCH_SCHEMA, read_declared, table_path
+from fxpanel.sources.tables import table_path
 from fxpanel.spec import MEASURES, PANEL_COLUMNS, PIPELINE_RENAMES, VOLATILITY_QUANTILE
 
 
@@ -123,17 +123,19 @@ def batch_parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch as stored (NaN kept), with a declared schema."""
-    return read_declared(spark, table_path(data_dir, "fx_batch"), BATCH_SCHEMA)
+    """The batch as stored (NaN kept), with all its columns."""
+    return tables.read_raw_batch(spark, table_path(data_dir, "fx_batch"))
 
 
 def concat_frames(panel_days: DataFrame, batch: DataFrame) -> DataFrame:
     """Panel history and new batch as one table, matched by column name,
-    tagged by ``source``; nothing de-duplicated."""
+    tagged by ``source``; nothing de-duplicated.  A column that only one side
+    has is null on the other."""
     p = panel_days.withColumn("source", F.lit("panel"))
     b = batch.withColumn("date", utc_day("date")).withColumn("source", F.lit("batch"))
-    cols = ["source", "date", "currency", "country", *MEASURES]
-    return p.unionByName(b, allowMissingColumns=True).select(*cols)
+    first = ["source", "date", "currency", "country", *MEASURES]
+    both = p.unionByName(b, allowMissingColumns=True)
+    return both.select(*first, *(c for c in both.columns if c not in first))
 
 
 def concat_groups(spark: SparkSession, data_dir: str) -> DataFrame:

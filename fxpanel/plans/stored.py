@@ -20,15 +20,12 @@ def predictions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the stored predictions into a prediction table by key, then
-    upsert them once more: each version is written to the shared folder, and
-    the second leaves the table as the first made it."""
+    """Upsert the stored predictions into a prediction table by key, written
+    as the first version of that table in the shared folder."""
     folder = new_run_folder(spark, "prediction-table")
     updates = tables.predictions(spark, data_dir)
     ops.upsert_predictions(None, updates).write.mode("overwrite").parquet(f"{folder}/version=1")
-    first = spark.read.parquet(f"{folder}/version=1")
-    ops.upsert_predictions(first, updates).write.mode("overwrite").parquet(f"{folder}/version=2")
-    return spark.read.parquet(f"{folder}/version=2")
+    return spark.read.parquet(f"{folder}/version=1").drop("version")
 
 
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,18 @@ INFINITY_TOKENS = ("INF", "+INF", "INFINITY", "+INFINITY")
 NEG_INFINITY_TOKENS = ("-INF", "-INFINITY")
 
 
+# Holds the line where it has too few or too many fields.
+BROKEN = "_broken"
+
+# Text stays as written, and a doubled quote inside quotes is one quote.
+CSV_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+    "columnNameOfCorruptRecord": BROKEN,
+}
+
+
 @dataclass(frozen=True)
 class Ingested:
     rows: DataFrame
@@ -64,17 +76,17 @@ def read_panel_csv(spark: SparkSession, path: str) -> Ingested:
     missing = [c for c in PANEL_COLUMNS if c not in names]
     if missing:
         raise ValueError(f"panel CSV {path}: missing columns {missing}")
-    schema = ", ".join(f"`{n}` STRING" for n in names)
+    schema = ", ".join(f"`{n}` STRING" for n in [*names, BROKEN])
     body = lines.where(F.col("value") != F.lit(header_text))
     fields = body.select(
         F.col("value").alias("_line"),
-        F.from_csv(F.col("value"), schema, {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}).alias(
+        F.from_csv(F.col("value"), schema, CSV_OPTIONS).alias(
             "_f"
         ),
     )
     day, day_ok = parse_day(F.col("_f.date"))
     parsed = {"date": day}
-    checks = [day_ok]
+    checks = [F.col(f"_f.{BROKEN}").isNull(), day_ok]
     for m in MEASURES:
         value, ok = parse_number(F.col(f"_f.`{m}`"))
         parsed[m] = value
@@ -93,7 +105,7 @@ def read_panel_csv(spark: SparkSession, path: str) -> Ingested:
         *[F.col(f"_f.`{n}`").alias(n) for n in extra],
     )
     rows = typed.where(F.col("_ok")).drop("_line", "_ok")
-    quarantine = typed.where(~F.col("_ok")).select(F.col("_line").alias("line"), F.lit("unparseable date or number").alias("reason"))
+    quarantine = typed.where(~F.col("_ok")).select(F.col("_line").alias("line"), F.lit("wrong number of fields, or unparseable date or number").alias("reason"))
     return Ingested(rows, quarantine)
 
 

@@ -71,7 +71,8 @@ MODEL_RUNS_SCHEMA = T.StructType(
     ]
 )
 
-# Columns a batch must carry with exactly this type before it may be scored.
+# Columns that a file must carry with exactly the declared type.
+PANEL_REQUIRED = ("date", "currency", "country", "pct_change_1d")
 BATCH_REQUIRED = ("date", "currency", "country", "pct_change_1d")
 
 
@@ -94,14 +95,31 @@ def check_schema(actual: T.StructType, declared: T.StructType, required: tuple[s
             )
 
 
+def _with_extra(
+    spark: SparkSession, path: str, declared: T.StructType, required: tuple[str, ...], what: str
+) -> T.StructType:
+    """The declared schema followed by the file's further columns, once the
+    file's own schema (a footer, no rows) has the required ones."""
+    found = spark.read.parquet(path).schema
+    check_schema(found, declared, required, f"{what} {path}")
+    return T.StructType([*declared.fields, *(f for f in found.fields if f.name not in declared.names)])
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet with a declared schema (no inference, no footer merge)."""
     return spark.read.schema(schema).parquet(path)
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    """The raw panel: text date, text keys, six double measures."""
-    return read_declared(spark, path, PANEL_SCHEMA)
+    """The raw panel: text date, text keys, six double measures, and any
+    further columns of the file as they are.  A file without the key columns or
+    the one-day return fails before any row is read."""
+    return spark.read.schema(_with_extra(spark, path, PANEL_SCHEMA, PANEL_REQUIRED, "panel")).parquet(path)
+
+
+def read_raw_batch(spark: SparkSession, path: str) -> DataFrame:
+    """The batch as stored, its columns checked as in :func:`read_batch`."""
+    return spark.read.schema(_with_extra(spark, path, BATCH_SCHEMA, BATCH_REQUIRED, "batch")).parquet(path)
 
 
 def read_batch(spark: SparkSession, path: str) -> DataFrame:
@@ -112,18 +130,13 @@ def read_batch(spark: SparkSession, path: str) -> DataFrame:
     measures are read as doubles with NaN turned into null; columns beyond
     the declared ones pass through unchanged.
     """
-    found = spark.read.parquet(path).schema
-    check_schema(found, BATCH_SCHEMA, BATCH_REQUIRED, f"batch {path}")
-    declared = {f.name for f in BATCH_SCHEMA.fields}
-    extra = [f for f in found.fields if f.name not in declared]
-    schema = T.StructType(list(BATCH_SCHEMA.fields) + extra)
-    df = spark.read.schema(schema).parquet(path)
+    df = read_raw_batch(spark, path)
     return df.select(
         "date",
         "currency",
         "country",
         *[nan_to_null(m).alias(m) for m in MEASURES],
-        *[f.name for f in extra],
+        *df.columns[len(BATCH_SCHEMA.names) :],
     )
 
 

@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -214,9 +215,10 @@ class FeedOutputs:
         return f"{self.folder}/{name}"
 
 
-def batch_writer(outputs: FeedOutputs, scorer=None):
+def batch_writer(outputs: FeedOutputs, scorer=None, with_features: bool = True):
     """foreachBatch sink: each table gets a folder per batch id, replaced
-    when a batch is replayed after a restart."""
+    when a batch is replayed after a restart.  Feature rows are only written
+    where ``with_features`` asks for them."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -225,6 +227,8 @@ def batch_writer(outputs: FeedOutputs, scorer=None):
             batch.drop("accepted", *LAG_NAMES).write.mode("overwrite").parquet(f"{outputs.path('ingest')}/{sub}")
             window_partials(batch).write.mode("overwrite").parquet(f"{outputs.path('window_partials')}/{sub}")
             window_series(batch).write.mode("overwrite").parquet(f"{outputs.path('window_series')}/{sub}")
+            if not with_features:
+                return
             feats = feature_rows(batch)
             feats.write.mode("overwrite").parquet(f"{outputs.path('features')}/{sub}")
             if scorer is not None:
@@ -247,12 +251,13 @@ def start_feed(
 ) -> StreamingQuery:
     """Start the feed query.  With ``processing_time`` (for example
     ``"23 seconds"``) it keeps running and picks up new files as they land;
-    without it, it processes what is available and stops."""
+    without it, it processes what is available and stops.  Without a
+    ``threshold`` no feature rows are made."""
     outputs = FeedOutputs(folder)
     stream = read_feed_stream(spark, feed_folder, file_glob, max_files_per_trigger)
     writer = (
         processed_feed(stream, threshold)
-        .writeStream.foreachBatch(batch_writer(outputs, scorer))
+        .writeStream.foreachBatch(batch_writer(outputs, scorer, threshold is not None))
         .option("checkpointLocation", outputs.path("_checkpoint"))
     )
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
@@ -279,9 +284,12 @@ def run_feed(
 
 
 def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All batches of a table; empty if no batch was ever written."""
     try:
         return spark.read.schema(schema).parquet(path).drop("batch_id")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

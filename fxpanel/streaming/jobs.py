@@ -8,31 +8,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fxpanel.ml.store import load_model
 from fxpanel.ml.training import score
 from fxpanel.plans.panel import VOLATILITY_QUANTILE_SQL, panel_threshold
 from fxpanel.session import new_run_folder
+from fxpanel.sources.tables import FEED_SCHEMA
 from fxpanel.spec import LAGS
 from fxpanel.streaming import feed
 
 
-def feed_source(data_dir: str) -> tuple[str, str]:
-    """The folder holding the feed and the file pattern of its files."""
-    return data_dir.rstrip("/"), "fx_feed.parquet"
+def feed_source(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The folder holding the feed's files and their pattern, whether the feed
+    is stored as one file or as a folder of part files."""
+    folder = data_dir.rstrip("/")
+    files = spark.read.schema(FEED_SCHEMA).parquet(f"{folder}/fx_feed.parquet").inputFiles()
+    if any(file.endswith("/fx_feed.parquet") for file in files):
+        return folder, "fx_feed.parquet"
+    return f"{folder}/fx_feed.parquet", "*.parquet"
 
 
 def feed_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed ingested as a stream: one row per message id (earliest
     received copy) with its late flag."""
-    threshold = panel_threshold(spark, data_dir).value
-    out = feed.run_feed(spark, *feed_source(data_dir), new_run_folder(spark, "feed"), threshold)
+    out = feed.run_feed(spark, *feed_source(spark, data_dir), new_run_folder(spark, "feed"), None)
     return feed.ingested(spark, out)
 
 
 def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event hour: kept, late and incomplete messages, series and the
     mean one-day return of non-late messages."""
-    threshold = panel_threshold(spark, data_dir).value
-    out = feed.run_feed(spark, *feed_source(data_dir), new_run_folder(spark, "feed"), threshold)
+    out = feed.run_feed(spark, *feed_source(spark, data_dir), new_run_folder(spark, "feed"), None)
     path = out.path("window_stats")
     feed.window_stats(spark, out).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -42,21 +47,22 @@ def stream_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pipeline feature rows of accepted feed messages, lags continued across
     micro-batches from per-series state."""
     threshold = panel_threshold(spark, data_dir).value
-    out = feed.run_feed(spark, *feed_source(data_dir), new_run_folder(spark, "feed"), threshold)
+    out = feed.run_feed(spark, *feed_source(spark, data_dir), new_run_folder(spark, "feed"), threshold)
     return feed.features(spark, out)
 
 
-def stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scoring_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Live scoring: feature rows of the feed scored by the saved boosted
-    model (with its stored threshold) and appended to a predictions table."""
+    model (with its stored threshold) and appended to a predictions table.
+    ``model_path`` names the model; without it, that of this panel is used."""
     from fxpanel.plans.models import pipeline_model
 
-    model, _ = pipeline_model(spark, data_dir)
+    model = load_model(spark, model_path) if model_path else pipeline_model(spark, data_dir)[0]
 
     def scorer(rows: DataFrame) -> DataFrame:
         return score(model, rows, ["msg_id", "event_time", "currency", "country", "pct1"])
 
-    out = feed.run_feed(spark, *feed_source(data_dir), new_run_folder(spark, "feed"), model.threshold, scorer)
+    out = feed.run_feed(spark, *feed_source(spark, data_dir), new_run_folder(spark, "feed"), model.threshold, scorer)
     return feed.predictions(spark, out)
 
 

@@ -89,12 +89,8 @@ def test_per_country_scoring_without_label_or_rows(spark, boosted, rows):
     assert empty.count() == 0 and empty.columns == out.columns
 
 
-def test_many_categories_use_target_encoding(monkeypatch, spark, rows):
-    from fxpanel.ml import training
-
-    monkeypatch.setattr(training, "MAX_TREE_CATEGORIES", 10)
+def test_keys_reach_the_trees_as_target_encoding(spark, rows):
     model = fit_direction_model(rows.where("split = 'train'"), FEATURES, BOOSTED, max_iter=4)
-    assert training.target_encoded(model.indexer) == ["country"]
     new = spark.createDataFrame(
         [("C1", "Nowhere", 0.5, 0.0, 0.0), ("C1", None, -0.5, 0.0, 0.0)],
         "currency string, country string, signal double, noise double, other double",

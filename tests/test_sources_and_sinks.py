@@ -62,6 +62,8 @@ CSV = """date,currency,country,exchange_rate,pct_change_1d,pct_change_7d,pct_cha
 2024-01-03 00:00:00,XAA,Trailing ,1.6,,NaN,-inf,0.3,1.5,b
 2024-02-30,XAA,Bad day,1.6,0.1,0.1,0.1,0.3,1.5,c
 2024-01-04,XAA,Bad number,1.6,zero,0.1,0.1,0.3,1.5,d
+2024-01-05,XAA,"Land ""q"", x",1.5,0.1,0.1,0.1,0.2,1.4,e
+2024-01-06,XAA
 2024-01-02,XAA,"Land, with comma",1.5,0.1,NA,inf,0.2,1.4,a
 """
 
@@ -71,7 +73,8 @@ def test_csv_ingest_types_and_quarantine(spark, tmp_path):
     src.write_text(CSV)
     got = csv_ingest.ingest_panel_csv(spark, str(src), str(tmp_path / "out"))
     rows = sorted(got.rows.collect(), key=lambda r: (r["date"], r["country"]))
-    assert len(rows) == 3
+    assert len(rows) == 4
+    assert rows[3]["country"] == 'Land "q", x' and rows[3]["note"] == "e"
     first = rows[0]
     assert first["country"] == "Land, with comma" and first["pct_change_7d"] is None
     assert first["pct_change_30d"] == math.inf and first["note"] == "a"
@@ -79,7 +82,7 @@ def test_csv_ingest_types_and_quarantine(spark, tmp_path):
     assert second["date"] == dt.date(2024, 1, 3) and second["country"] == "Trailing "
     assert second["pct_change_1d"] is None and second["pct_change_30d"] == -math.inf
     bad = sorted(r["line"] for r in got.quarantine.collect())
-    assert len(bad) == 2 and bad[0].startswith("2024-01-04") and bad[1].startswith("2024-02-30")
+    assert [line[:10] for line in bad] == ["2024-01-04", "2024-01-06", "2024-02-30"]
 
 
 def test_batch_schema_is_checked_before_reading(spark, tmp_path):
