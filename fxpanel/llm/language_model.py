@@ -209,10 +209,13 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 
 def _train(documents: DataFrame, frequent: pa.Array, shares: np.ndarray) -> RecurrentModel:
-    """A model trained on the sample of documents, read by the driver."""
+    """A model trained on the sample of documents, read by the driver; equal
+    texts in it count once."""
     model = RecurrentModel(shares)
-    sample = documents.select("text", row_key().alias("key")).orderBy("key").limit(TRAINING_DOCUMENTS)
-    texts = sample.select("text").toArrow()["text"].combine_chunks()
+    keys = documents.select(row_key().alias("key"))
+    last = keys.orderBy("key").limit(TRAINING_DOCUMENTS).agg(F.max("key")).first()[0]  # no texts are moved for this
+    sample = documents.where(row_key() <= last).select("text").dropDuplicates()
+    texts = sample.toArrow()["text"].combine_chunks()
     words, sizes = words_of(texts)
     ids = pc.index_in(words, frequent).fill_null(-1).to_numpy(zero_copy_only=False)
     ids = np.where(ids < 0, RARE, ids + 2)
