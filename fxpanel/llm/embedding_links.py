@@ -21,12 +21,12 @@ from fxpanel.llm.components import local_labels, smallest_reachable, whole_group
 from fxpanel.session import materialize, ship_package
 
 #: Dimensions of a block.
-BLOCK_DIMS = 8
+BLOCK_DIMS = 16
 
 #: Rows of a cell that one task compares; larger cells are split.
 CELL_ROWS = 16_384
 
-#: Rows compared with all others at once.
+#: Rows on either side of one comparison.
 ROWS_AT_ONCE = 1_024
 
 #: Slack for rounding in the search; the verification has none.
@@ -71,15 +71,27 @@ def compare_cell(table: pa.Table, cosine: float) -> pa.RecordBatch:
     turned = unit @ rotation(size)
     starts = np.arange(0, size, BLOCK_DIMS)
     shares = (2 - 2 * cosine) * np.minimum(BLOCK_DIMS, size - starts) / size + SLACK
-    here = turned[:, starts[block] : starts[block] + BLOCK_DIMS].astype(np.float32)
-    norms = (here**2).sum(axis=1)
+    # Along the block's second axis the rows are in order, so each set of rows
+    # is compared with those that follow within reach only.
+    axis = min(starts[block] + 1, size - 1)
+    order = np.argsort(turned[:, axis], kind="stable")
+    ids, home, own, unit, turned = (part[order] for part in (ids, home, own, unit, turned))
+    ends = np.searchsorted(turned[:, axis], turned[:, axis] + np.sqrt(shares[block]) + SLACK, side="right")
+    here = turned[:, starts[block] : starts[block] + BLOCK_DIMS]
+    norms, ones = (here**2).sum(axis=1, keepdims=True), np.ones((len(ids), 1))
+    # One product of these gives all squared distances in the block.
+    one_side = np.hstack([-2 * here, norms, ones]).astype(np.float32)
+    other_side = np.hstack([here, ones, norms]).astype(np.float32)
     links = np.zeros(len(ids), np.int64)
     label = np.arange(len(ids))
-    for at in range(0, len(ids), ROWS_AT_ONCE):
-        rows = slice(at, at + ROWS_AT_ONCE)
-        apart = norms[at:] - 2 * here[rows] @ here[at:].T
-        left, right = np.nonzero(apart <= (shares[block] + SLACK - norms[rows])[:, None])
-        left, right = left + at, right + at
+    tiles = (
+        (at, to) for at in range(0, len(ids), ROWS_AT_ONCE)
+        for to in range(at, int(ends[min(at + ROWS_AT_ONCE, len(ids)) - 1]), ROWS_AT_ONCE)
+    )
+    for at, to in tiles:
+        apart = one_side[at : at + ROWS_AT_ONCE] @ other_side[to : to + ROWS_AT_ONCE].T
+        left, right = np.divmod(np.flatnonzero(apart.ravel() <= shares[block] + SLACK), apart.shape[1])
+        left, right = left + at, right + to
         keep = (left < right) & (np.maximum(home[left], home[right]) == cell)
         keep &= (own[left] != own[right]) == (split[0] != split[1])
         left, right = left[keep], right[keep]
