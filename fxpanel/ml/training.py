@@ -3,9 +3,8 @@
 A model is a ``PipelineModel`` of three stages: a ``StringIndexerModel`` for
 the categorical series keys (values unseen in training, and null, share the
 extra index k), a ``VectorAssembler`` of the model inputs in their stored
-order, and a tree-ensemble classifier.  Training runs as ordinary MLlib
-jobs: one distributed aggregation per tree level, with periodic
-checkpoints of the boosting state in the cluster's checkpoint folder.
+order, and a tree-ensemble classifier.  Forests are fitted by MLlib, boosted
+trees by ``fxpanel.ml.boosting``.
 """
 
 from __future__ import annotations
@@ -14,13 +13,14 @@ import math
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, StringIndexerModel, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxpanel.functions.columns import threshold_prediction
+from fxpanel.ml.boosting import fit_boosted_trees
 from fxpanel.session import ensure_checkpointing, materialize
 from fxpanel.spec import CATEGORICAL, TARGET, BoostingParams, ForestParams
 
@@ -102,20 +102,6 @@ def fit_indexer(train: DataFrame, features: list[str], categorical=CATEGORICAL)
     ).fit(train)
 
 
-def boosted_classifier(params: BoostingParams, max_iter: int | None = None) -> GBTClassifier:
-    return GBTClassifier(
-        featuresCol="features",
-        labelCol="_label",
-        lossType="logistic",
-        maxIter=int(max_iter if max_iter is not None else params.max_iter),
-        maxDepth=params.max_depth,
-        stepSize=params.step_size,
-        seed=params.seed,
-        cacheNodeIds=False,
-        checkpointInterval=10,
-    )
-
-
 def forest_classifier(params: ForestParams) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="features",
@@ -147,12 +133,10 @@ def fit_direction_model(
     ensure_checkpointing(train.sparkSession)
     indexer = fit_indexer(train, features)
     if model_type == BOOSTED:
-        clf = boosted_classifier(boosting, max_iter)
         params = asdict(boosting)
         if max_iter is not None:
             params["max_iter"] = int(max_iter)
     elif model_type == FOREST:
-        clf = forest_classifier(forest)
         params = asdict(forest)
     else:
         raise ValueError(f"unknown model type {model_type!r}")
@@ -173,8 +157,12 @@ def fit_direction_model(
     inputs = Pipeline(stages=stages).fit(rows)
     vectors = inputs.transform(rows).select("features", "_label")
     vectors = materialize(vectors, "training-vectors")
-    vectors = vectors.coalesce(max(1, math.ceil(vectors.count() / ROWS_PER_PARTITION)))
-    pipeline = PipelineModel(stages=[*inputs.stages, clf.fit(vectors)])
+    if model_type == BOOSTED:
+        classifier = fit_boosted_trees(vectors, boosting, params["max_iter"])
+    else:
+        vectors = vectors.coalesce(max(1, math.ceil(vectors.count() / ROWS_PER_PARTITION)))
+        classifier = forest_classifier(forest).fit(vectors)
+    pipeline = PipelineModel(stages=[*inputs.stages, classifier])
     return DirectionModel(pipeline, list(features), model_type, threshold, params)
 
 

@@ -99,8 +99,8 @@ MIN_HISTORY = 2000
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Log-loss gradient-boosted trees.  ``l2_leaf_reg`` has no MLlib
-    counterpart; it is recorded with the model but not applied."""
+    """Log-loss gradient-boosted trees.  No step is random, so ``seed`` is only
+    recorded with the model."""
 
     max_iter: int = 800
     max_depth: int = 6
