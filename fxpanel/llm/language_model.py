@@ -5,12 +5,14 @@ spelling then gets its smoothed share of the corpus counts, so every text has a
 proper probability.  Counts cover all learned documents and are joined where
 they are too many to send along.  The output softmax is factored: first the
 word's class, then the word within it.  Training is truncated backpropagation
-through time in numpy on a bounded sample; scoring carries the state from one
-window to the next until a document ends."""
+through time over all learned documents: in each pass every task trains on its
+own texts from the shared weights, and the results are averaged.  Scoring
+carries the state from one window to the next until a document ends."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from copy import deepcopy
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +34,12 @@ UNITS = 24
 #: Most frequent words whose counts every task holds; the rest is joined.
 HELD_COUNTS = 100_000
 
-#: Documents that the network is trained on, those with the smallest hashes.
-TRAINING_DOCUMENTS = 1_500
-
-#: Steps per window, texts read side by side, passes over the sample, step size.
+#: Steps per window, texts read side by side, passes over the texts, step size.
 WINDOW, TRAINING_LANES, PASSES, RATE = 32, 64, 3, 0.01
 
+#: Tasks that add up the weights of all others, so the driver reads only as many.
+ADDING_TASKS = 8
+
 #: Texts scored side by side.
 SCORING_LANES = 2_048
 
@@ -119,44 +121,50 @@ class RecurrentModel:
                 back[own] += scores @ w["word"][g].T
         back = back.reshape(*ids.shape, UNITS)
         later = np.zeros_like(state)
+        moves = np.empty((*ids.shape, 4 * UNITS), state.dtype)  # of both gates and the candidate's two sides
         for t in range(len(ids) - 1, -1, -1):
             update, reset, candidate, own = memory[t]
             later = np.where((ids[t] == END)[:, None], np.float32(0), later)
             inner = later * (1 - update) * (1 - candidate**2)
-            gates = np.concatenate(
-                [
-                    later * (states[t] - candidate) * update * (1 - update),
-                    inner * own * reset * (1 - reset),
-                    inner * reset,
-                ],
-                axis=1,
-            )
-            grads["state"] += states[t].T @ gates
-            np.add.at(grads["input"], ids[t], np.concatenate([gates[:, : 2 * UNITS], inner], axis=1))
-            later = later * update + gates @ w["state"].T + back[t]
+            move = moves[t]
+            move[:, :UNITS] = later * (states[t] - candidate) * update * (1 - update)
+            move[:, UNITS : 2 * UNITS] = inner * own * reset * (1 - reset)
+            move[:, 2 * UNITS : 3 * UNITS] = inner * reset
+            move[:, 3 * UNITS :] = inner
+            later = later * update + move[:, : 3 * UNITS] @ w["state"].T + back[t]
+        moves = moves.reshape(-1, 4 * UNITS)
+        grads["state"] = before.T @ moves[:, : 3 * UNITS]
+        order = np.argsort(flat, kind="stable")
+        found, first = np.unique(flat[order], return_index=True)
+        given = np.concatenate([moves[:, : 2 * UNITS], moves[:, 3 * UNITS :]], axis=1)
+        grads["input"][found] = np.add.reduceat(given[order], first)
         return grads, states[-1]
 
-    def train(self, texts: list[np.ndarray]) -> None:
-        """Fit to texts of ids that end with ``END``, with Adam steps."""
-        stream = np.concatenate(texts)
-        lanes = min(TRAINING_LANES, max(1, len(stream) // WINDOW))
-        steps = len(stream) // lanes
-        ids = stream[: steps * lanes].reshape(lanes, steps).T
+    def train(self, streams: Iterable[np.ndarray]) -> int:
+        """One pass over streams of ids, in which each text ends with ``END``,
+        with Adam steps.  Returns the number of ids."""
         mean = {name: np.zeros_like(value) for name, value in self.weights.items()}
         square = {name: np.zeros_like(value) for name, value in self.weights.items()}
-        count = 0
-        for _ in range(PASSES):
+        count = total = 0
+        for stream in streams:
+            if not len(stream):
+                continue
+            total += len(stream)
+            lanes = min(TRAINING_LANES, max(1, len(stream) // WINDOW))
+            steps = -(-len(stream) // lanes)
+            ids = np.resize(stream, lanes * steps).reshape(lanes, steps).T  # the first ids fill up the last lane
             state = np.zeros((lanes, UNITS), np.float32)
             for start in range(0, steps, WINDOW):
                 grads, state = self._gradients(ids[start : start + WINDOW], state)
                 count += 1
-                norm = np.sqrt(sum(float((g**2).sum()) for g in grads.values()))
+                norm = np.sqrt(sum(float(np.vdot(g, g)) for g in grads.values()))
                 for name, grad in grads.items():
-                    grad = grad / max(1.0, norm)
-                    mean[name] += 0.1 * (grad - mean[name])
-                    square[name] += 0.01 * (grad**2 - square[name])
-                    move = mean[name] / (1 - 0.9**count) / (np.sqrt(square[name] / (1 - 0.99**count)) + 1e-8)
-                    self.weights[name] -= np.float32(RATE) * move
+                    grad /= max(1.0, norm)
+                    mean[name] += np.float32(0.1) * (grad - mean[name])
+                    square[name] += np.float32(0.01) * (grad**2 - square[name])
+                    size = np.sqrt(square[name] / np.float32(1 - 0.99**count)) + np.float32(1e-8)
+                    self.weights[name] -= np.float32(RATE / (1 - 0.9**count)) * mean[name] / size
+        return total
 
     def score(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Natural log-likelihood of each whole text; ``ids`` holds the texts
@@ -209,21 +217,54 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 
 def _train(documents: DataFrame, frequent: pa.Array, shares: np.ndarray) -> RecurrentModel:
-    """A model trained on the sample of documents, read by the driver; equal
-    texts in it count once."""
+    """A model trained on all documents.  Each pass is one job whose tasks start
+    from the same weights; their results count by the ids they have read."""
+    spark = documents.sparkSession
+    words_shared = spark.sparkContext.broadcast(frequent)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, sizes = words_of(batch["text"])
+            at = pc.index_in(words, words_shared.value).fill_null(-1).to_numpy(zero_copy_only=False)
+            ids = np.insert(np.where(at < 0, RARE, at + 2), np.cumsum(sizes), END).astype(np.int16)
+            offsets = np.r_[0, np.cumsum(sizes + 1)].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))], ["ids"])
+
+    texts = materialize(documents.select("text").mapInArrow(read, "ids array<smallint>"), "training-ids")
     model = RecurrentModel(shares)
-    keys = documents.select(row_key().alias("key"))
-    last = keys.orderBy("key").limit(TRAINING_DOCUMENTS).agg(F.max("key")).first()[0]  # no texts are moved for this
-    sample = documents.where(row_key() <= last).select("text").dropDuplicates()
-    texts = sample.toArrow()["text"].combine_chunks()
-    words, sizes = words_of(texts)
-    ids = pc.index_in(words, frequent).fill_null(-1).to_numpy(zero_copy_only=False)
-    ids = np.where(ids < 0, RARE, ids + 2)
-    parts = [np.r_[part, END] for part in np.split(ids, np.cumsum(sizes)[:-1])]
-    model.train(parts)
+    for _ in range(PASSES):
+        shared = spark.sparkContext.broadcast(model)
+
+        def train(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            own = deepcopy(shared.value)  # other tasks of this worker read the broadcast too
+            total = own.train(batch["ids"].flatten().to_numpy().astype(np.int64) for batch in batches)
+            if total:
+                flat = np.concatenate([value.ravel() for value in own.weights.values()]).astype(np.float64)
+                yield _weighted(total, total * flat)
+
+        trained = texts.mapInArrow(train, "total bigint, weights binary")
+        sums = trained.repartition(ADDING_TASKS).mapInArrow(_add, trained.schema).collect()
+        mean = sum(np.frombuffer(row.weights) for row in sums) / sum(row.total for row in sums)
+        ends = np.cumsum([value.size for value in model.weights.values()])
+        for (name, value), part in zip(model.weights.items(), np.split(mean, ends[:-1])):
+            model.weights[name] = part.reshape(value.shape).astype(np.float32)
     return model
 
 
+def _weighted(total: int, weights: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([total]), pa.array([weights.tobytes()])], ["total", "weights"])
+
+
+def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of both columns of a task's rows."""
+    total, weights = 0, 0.0
+    for batch in batches:
+        for count, part in zip(batch["total"], batch["weights"]):
+            total, weights = total + count.as_py(), weights + np.frombuffer(part.as_buffer())
+    if total:
+        yield _weighted(total, weights)
+
+
 def score_documents(documents: DataFrame, learned: DataFrame) -> DataFrame:
     """Log10 likelihoods of all ``documents``, with counts and a model from
     ``learned``.  One row per distinct (doc_id, text): doc_id, n_tokens (words
