@@ -22,6 +22,16 @@ CONTEXT_CHARS = 40
 #: What a context word adds to a score.
 CONTEXT_BONUS = 0.4
 
+#: Characters of an account number by the country codes that use that length.
+ACCOUNT_CHARS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV", 22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR",
+    27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+
 #: Array elements that are summed in one fold; keeps running totals near linear.
 FOLD_BLOCK = 512
 
@@ -63,6 +73,15 @@ def _mod_97(value: Column) -> Column:
     return F.length(plain).between(15, 34) & (F.aggregate(F.split(moved, ""), F.lit(0), step) == 1)
 
 
+def _account_pattern() -> str:
+    """Account numbers of each country's length, so that none takes in the
+    words or numbers after it.  Other codes end where their run does."""
+    known = "|".join(ACCOUNT_CHARS.values())
+    sized = "|".join(f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{chars - 4}}}" for chars, codes in ACCOUNT_CHARS.items())
+    other = f"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{sized}|{other})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """``hint`` is a literal that every match contains; texts without it are
@@ -89,8 +108,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[ -]?[0-9])++", _luhn, 0.8, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _phone_length, 0.7, "phone|call|tel|mobile|fax", "+"),
     Kind(
-        "iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
-        _mod_97, 0.9, "iban|account|bank",
+        "iban", _account_pattern(), _mod_97, 0.9, "iban|account|bank",
     ),
     Kind(
         "national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
