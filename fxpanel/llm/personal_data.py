@@ -19,6 +19,9 @@ THRESHOLD = 0.5
 #: Characters before a span that are searched for context words.
 CONTEXT_CHARS = 40
 
+#: What stands between the items of a list.
+LIST_GAP = r"^[^\p{L}\p{N}]*(?:(?:and|or)[^\p{L}\p{N}]+)?$"
+
 #: What a context word adds to a score.
 CONTEXT_BONUS = 0.4
 
@@ -117,18 +120,41 @@ KINDS = (
 )
 
 
+def _near_context(gaps: Column, values: Column, kind: Kind) -> Column:
+    """For each match, ``n`` if a context word stands close before it.  Earlier
+    matches are text like any other, and a match that continues a list shares
+    the context of the one before."""
+    pieces = F.zip_with(gaps, values, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
+    tails = F.transform(pieces, lambda piece: F.right(piece, F.lit(CONTEXT_CHARS)))
+    most = CONTEXT_CHARS // 2  # no match is shorter than two characters
+
+    def mark(gap: Column, place: Column, tails: Column) -> Column:
+        earlier = F.slice(tails, F.greatest(place - most + 1, F.lit(1)), F.least(place, F.lit(most)))
+        before = F.right(F.concat(F.array_join(earlier, ""), gap), F.lit(CONTEXT_CHARS))
+        listed = (place > 0) & (F.length(gap) <= CONTEXT_CHARS) & gap.rlike(LIST_GAP)
+        return F.when(F.lower(before).rlike(rf"\b({kind.context})\b"), "n").when(listed, "l").otherwise("-")
+
+    # The array of one binds the tails, which would else be made anew for each gap.
+    marks = F.transform(F.array(tails), lambda t: F.transform(gaps, lambda gap, place: mark(gap, place, t)))[0]
+    return F.split(F.regexp_replace(F.array_join(marks, ""), r"n|\Gl", "n"), "")
+
+
 def _parts(text: Column, kind: Kind) -> Column:
     """The text as an array of (gap, value, kept): what stands before a match,
     the match, and whether its score suffices.  The last part has no match."""
+    gaps, values = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
 
-    def part(gap: Column, value: Column) -> Column:
-        near = F.lower(F.right(gap, F.lit(CONTEXT_CHARS))).rlike(rf"\b({kind.context})\b")
-        score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
-        kept = F.when(value.isNotNull() & kind.confirmed(value), score >= THRESHOLD).otherwise(False)
+    def part(gap: Column, value: Column, enough: Column) -> Column:
+        kept = F.when(value.isNotNull() & kind.confirmed(value), enough).otherwise(False)
         return F.struct(gap.alias("gap"), value.alias("value"), kept.alias("kept"))
 
-    pattern = F.lit(kind.pattern)
-    return F.zip_with(F.split(text, kind.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)), part)
+    if kind.score >= THRESHOLD:  # context cannot change the outcome
+        return F.zip_with(gaps, values, lambda gap, value: part(gap, value, F.lit(True)))
+    pairs = F.zip_with(gaps, values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+    enough = kind.score + CONTEXT_BONUS >= THRESHOLD
+    return F.zip_with(
+        pairs, _near_context(gaps, values, kind), lambda p, near: part(p["gap"], p["value"], (near == "n") & enough)
+    )
 
 
 def _has(text: Column, kind: Kind) -> Column:
