@@ -43,8 +43,10 @@ def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document."""
-    return byte_pairs.encode(docs, Vocabulary.from_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+    """Token ids of every document, and a digest of the bytes they decode to."""
+    vocabulary = Vocabulary.from_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_pairs.encode(docs, vocabulary)
+    return encoded.withColumn("decoded_sha256", F.sha2(byte_pairs.decode(F.col("ids"), vocabulary), 256))
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fxpanel.llm import byte_pairs, packing, token_counts
 from fxpanel.llm.bpe import Vocabulary
 
@@ -46,6 +47,13 @@ def test_encoding_and_decoding(spark, coder):
         assert row.ids_sha256 == hashlib.sha256(np.array(row.ids, "<u4")).hexdigest()
 
 
+def test_pipeline_decodes_what_it_encodes(spark):
+    texts = ["Plain words, é and 漢字", "", "  two  spaces\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = corpus_pipeline.encode(spark, docs, "").orderBy("doc_id").collect()
+    assert [row.decoded_sha256 for row in rows] == [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+
+
 def test_counts_match_the_library():
     library, texts = Tokenizer.from_file(MODEL), _texts()
     counts = token_counts.count_texts(Vocabulary.from_json(MODEL), pa.array(texts))
