@@ -155,7 +155,7 @@ class Vocabulary:
         """Ids of all texts one after the other, and how many each text has.
         A null text has none."""
         piece, pieces_in, strings = split_pieces(texts)
-        ids, counts = self._encode_pieces(strings)
+        ids, counts = self.encode_pieces(strings)
         starts = np.cumsum(counts) - counts
         sizes = counts[piece]
         inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -164,9 +164,10 @@ class Vocabulary:
     def count(self, texts: pa.Array) -> np.ndarray:
         """How many tokens each text has."""
         piece, pieces_in, strings = split_pieces(texts)
-        return _sums(self._encode_pieces(strings)[1][piece], pieces_in)
+        return _sums(self.encode_pieces(strings)[1][piece], pieces_in)
 
-    def _encode_pieces(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_pieces(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct pieces, as :func:`split_pieces` cuts them, and their numbers."""
         seen: dict[str, int] = {}
         used, words_in = [], []
         for string in strings:
@@ -243,12 +244,12 @@ def split_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     return (np.cumsum(used) - 1)[code], sizes, names
 
 
-def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows of at most ``BYTES_AT_ONCE`` of text, or one row."""
+def slices(batch: pa.RecordBatch, text: str = "text", limit: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows of at most ``limit`` bytes of text, or one row."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(batch):
-        limit = BYTES_AT_ONCE + (ends[start - 1] if start else 0)
-        stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
+        bound = limit + (ends[start - 1] if start else 0)
+        stop = max(start + 1, int(np.searchsorted(ends, bound, side="right")))
         yield batch.slice(start, stop - start)
         start = stop

@@ -12,11 +12,14 @@ from fxpanel.llm import (
     byte_pairs,
     decontamination,
     embedding_links,
+    filter_audit,
+    language_id,
     language_model,
     packing,
     personal_data,
     secret_spans,
     simhash,
+    token_alignment,
     token_counts,
     toxicity,
 )
@@ -135,3 +138,23 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = hash_bucket(F.col("doc_id"), 7) == 2
     scored = language_model.score_documents(documents, documents.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary cover each document."""
+    return token_alignment.align_tokens(
+        read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the documents."""
+    documents = read_table(spark, folder, "documents")
+    held_out = hash_bucket(F.col("doc_id"), 4) == 2
+    found = language_id.identify_languages(documents, language_id.learn_languages(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove per language, in all 120 orders."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
