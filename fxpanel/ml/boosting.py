@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxpanel.session import materialize, new_run_folder, ship_package
@@ -31,11 +31,14 @@ from fxpanel.spec import BoostingParams
 #: Most rows of a block, on average.
 BLOCK_ROWS = 100_000
 
-#: Rounds that a block adds before the next one follows.  A model of R rounds
-#: therefore learns from at most R / BLOCK_ROUNDS blocks, 1.6 million rows for
-#: 800 rounds; of a larger table that is a sample chosen by hash.
+#: Rounds that a block adds before the next one follows.
 BLOCK_ROUNDS = 50
 
+#: Most blocks that are used, whatever the number of rounds: a longer fit begins
+#: with the trees of a shorter one.  Of a table beyond 2.4 million rows they are
+#: a sample chosen by hash.
+MOST_BLOCKS = 24
+
 #: Rows, chosen by hash, whose quantiles are the possible split points.
 BORDER_ROWS = 10_000
 
@@ -186,17 +189,32 @@ def _as_classifier(
     return GBTClassificationModel.load(folder)
 
 
+def first_trees(classifier: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The classifier of the first ``rounds`` trees, taken from the saved one."""
+    spark = SparkSession.active()
+    whole, cut = new_run_folder(spark, "boosted-trees"), new_run_folder(spark, "boosted-trees")
+    classifier.write().overwrite().save(whole)
+    of_model = json.loads(spark.read.text(f"{whole}/metadata").first()["value"])
+    of_model["numTrees"] = rounds
+    of_model["paramMap"]["maxIter"] = rounds
+    spark.createDataFrame([(json.dumps(of_model),)], "value string").coalesce(1).write.text(f"{cut}/metadata")
+    for name, tree in (("treesMetadata", "_1"), ("data", "treeID")):
+        rows = spark.read.parquet(f"{whole}/{name}")
+        rows.where(F.col(tree if tree in rows.columns else rows.columns[0]) < rounds).write.parquet(f"{cut}/{name}")
+    return GBTClassificationModel.load(cut)
+
+
 def fit_boosted_trees(vectors: DataFrame, params: BoostingParams, rounds: int) -> GBTClassificationModel:
     """Boosted trees on ``vectors`` (features: vector, _label: 0 or 1).  The
-    same rows give the same trees.  No rows are an error."""
+    same rows give the same trees, of which fewer rounds are the first ones.  No
+    rows are an error."""
     spark = vectors.sparkSession
     count = vectors.count()
     if not count:
         raise ValueError("no training rows")
     blocks = math.ceil(count / BLOCK_ROWS)
-    used = min(blocks, math.ceil(rounds / BLOCK_ROUNDS))
     rows = vectors.select(vector_to_array("features").alias("features"), F.col("_label").alias("label"))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("features", "label"), F.lit(blocks))).where(F.col("block") < used)
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("features", "label"), F.lit(blocks))).where(F.col("block") < MOST_BLOCKS)
     # Repeated rows become one weighted row, so no block grows with its copies.
     rows = materialize(rows.groupBy("block", "features", "label").agg(F.count("*").alias("weight")), "training-blocks")
     borders = _borders(rows)

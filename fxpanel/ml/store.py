@@ -28,7 +28,7 @@ from fxpanel.session import model_root
 META = "fxpanel_meta"
 # Version of the model pipeline layout; part of every fingerprint, so a
 # change of stages never reuses a model saved by an older layout.
-LAYOUT_VERSION = 4
+LAYOUT_VERSION = 5
 
 
 def save_model(spark: SparkSession, model: DirectionModel, path: str, name: str) -> str:

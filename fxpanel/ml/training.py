@@ -10,7 +10,7 @@ trees by ``fxpanel.ml.boosting``.
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxpanel.functions.columns import threshold_prediction
-from fxpanel.ml.boosting import fit_boosted_trees
+from fxpanel.ml.boosting import first_trees, fit_boosted_trees
 from fxpanel.session import ensure_checkpointing, materialize
 from fxpanel.spec import CATEGORICAL, TARGET, BoostingParams, ForestParams
 
@@ -72,8 +72,19 @@ def target_column(name: str) -> str:
     return f"{name}__target"
 
 
+def share_column(name: str) -> str:
+    return f"{name}__share"
+
+
 def assembled_inputs(features: list[str], categorical=CATEGORICAL) -> list[str]:
-    return [target_column(c) if c in categorical else finite_column(c) for c in features]
+    return [share_column(c) if c in categorical else finite_column(c) for c in features]
+
+
+def plain_numbers(categorical: list[str]) -> SQLTransformer:
+    """``TargetEncoder`` marks its output as a category, and trees would then read
+    a share of 0.53 as category 0.  A computed column carries no such mark."""
+    exprs = [f"`{target_column(c)}` + 0.0D AS `{share_column(c)}`" for c in categorical]
+    return SQLTransformer(statement="SELECT *, " + ", ".join(exprs) + " FROM __THIS__")
 
 
 def finite_inputs(features: list[str], categorical=CATEGORICAL) -> SQLTransformer:
@@ -153,6 +164,7 @@ def fit_direction_model(
                 smoothing=TARGET_SMOOTHING,
             )
         )
+        stages.append(plain_numbers(indexer.getInputCols()))
     stages.append(VectorAssembler(inputCols=assembled_inputs(features), outputCol="features", handleInvalid="error"))
     inputs = Pipeline(stages=stages).fit(rows)
     vectors = inputs.transform(rows).select("features", "_label")
@@ -178,6 +190,13 @@ def score(model: DirectionModel, df: DataFrame, keep: list[str] | None = None) -
     )
 
 
+def first_rounds(model: DirectionModel, rounds: int) -> DirectionModel:
+    """The boosted model of the first ``rounds`` trees, cut from the fitted one."""
+    classifier = first_trees(model.classifier, rounds)
+    pipeline = PipelineModel(stages=[*model.pipeline.stages[:-1], classifier])
+    return replace(model, pipeline=pipeline, params={**model.params, "max_iter": rounds})
+
+
 def feature_importance(model: DirectionModel, spark) -> DataFrame:
     """``(feature, importance, rank)``: importances scaled to sum to 100,
     rank 1 for the largest, ties by name.  Inputs never used get 0.  The

@@ -23,6 +23,7 @@ from fxpanel.ml.training import (
     FOREST,
     DirectionModel,
     feature_importance,
+    first_rounds,
     fit_direction_model,
     fit_indexer,
     score,
@@ -233,9 +234,8 @@ def research_training(
     """Early-stopped research model on the per-series split.
 
     Fits grow geometrically (200, 400, 800, ... rounds, capped) until the
-    patience rule decides on the evaluation curve; boosting without
-    subsampling is deterministic, so a longer fit repeats the shorter one's
-    trees and the kept model is refitted with exactly ``best_iteration``."""
+    patience rule decides on the evaluation curve.  The kept model is the first
+    ``best_iteration`` trees of the fit that was evaluated."""
     return research_training_on(spark, research_split(spark, data_dir), stopping, boosting)
 
 
@@ -260,8 +260,7 @@ def research_training_on(
         if point.stopped or rounds >= stopping.max_rounds:
             break
         rounds = min(rounds * 2, stopping.max_rounds)
-    kept = fit_cached(spark, train, features, BOOSTED, None, boosting, max_iter=point.best_iteration)
-    return kept, split, point
+    return first_rounds(model, point.best_iteration), split, point
 
 
 def train_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fxpanel.ml import curve
+from fxpanel.ml import boosting, curve
 from fxpanel.ml.store import load_model, save_model
-from fxpanel.ml.training import BOOSTED, FOREST, feature_importance, fit_direction_model, score
+from fxpanel.ml.training import BOOSTED, FOREST, feature_importance, first_rounds, fit_direction_model, score
 from fxpanel.plans.models import score_per_country
 from fxpanel.spec import ForestParams
 
@@ -132,3 +132,34 @@ def test_curve_matches_shorter_fits(spark, rows, boosted):
 def test_stopping_rule(curve_values, patience, cap, expected):
     p = curve.stopping_point(curve_values, patience, cap)
     assert (p.best_iteration, p.best_eval_accuracy, p.rounds_run, p.stopped) == expected
+
+
+def test_forest_learns_from_many_countries(spark):
+    # Made up for the test: 60 countries of unequal size, each always up or always down.
+    data = [(f"C{i % 5}", f"Land {i}", 0.0, i % 2) for i in range(60) for _ in range(20 + 3 * i)]
+    rows = spark.createDataFrame(data, "currency string, country string, noise double, target int")
+    forest = fit_direction_model(rows, ["currency", "country", "noise"], FOREST, forest=ForestParams(num_trees=20))
+    right = score(forest, rows, ["target"]).where("prediction = target").count()
+    assert right > 0.98 * len(data)
+
+
+def test_early_stopped_model_is_a_prefix_of_the_evaluated_one(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 150)
+    monkeypatch.setattr(boosting, "BLOCK_ROUNDS", 4)
+    rng = random.Random(8)
+    data = []
+    for i in range(900):
+        x, y = rng.gauss(0, 1), rng.gauss(0, 1)
+        data.append(("C", f"L{i % 7}", x, y, int(x + y + rng.gauss(0, 1) > 0), "train" if i % 3 else "test"))
+    rows = spark.createDataFrame(data, "currency string, country string, x double, y double, target int, split string")
+    features = ["currency", "country", "x", "y"]
+    train = rows.where("split = 'train'")
+    whole = fit_direction_model(train, features, BOOSTED, max_iter=18)
+    kept = first_rounds(whole, 7)
+    trees = [tree.toDebugString.split("\n", 1)[1] for tree in whole.classifier.trees]
+    assert [tree.toDebugString.split("\n", 1)[1] for tree in kept.classifier.trees] == trees[:7]
+    shorter = fit_direction_model(train, features, BOOSTED, max_iter=7)
+    assert [tree.toDebugString.split("\n", 1)[1] for tree in shorter.classifier.trees] == trees[:7]
+    seventh = curve.train_eval_curve(spark, whole, rows).where("round = 7").first()["eval_accuracy"]
+    test = rows.where("split = 'test'")
+    assert score(kept, test, ["target"]).where("prediction = target").count() / test.count() == pytest.approx(seventh)
