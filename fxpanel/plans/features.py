@@ -8,7 +8,7 @@ plans label, lags and derived columns as one window over the series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxpanel.functions.columns import is_present, safe_ratio
@@ -25,7 +25,7 @@ from fxpanel.operators.features import (
 )
 from fxpanel.operators.history import country_counts as count_by_country
 from fxpanel.operators.history import min_history_filter as keep_long_histories
-from fxpanel.operators.series import PIPELINE_TIE_ORDER, order_columns, has_series
+from fxpanel.operators.series import PIPELINE_TIE_ORDER, has_series, last_rows_per_series, order_columns
 from fxpanel.operators.splitting import research_split_order
 from fxpanel.operators.splitting import split_global as global_split
 from fxpanel.operators.splitting import split_per_series as per_series_split
@@ -175,15 +175,6 @@ def split_global(spark: SparkSession, data_dir: str) -> DataFrame:
     return split
 
 
-def last_rows_per_series(df: DataFrame, order: list[str], k: int = 14, rank: str = "rank_from_end") -> DataFrame:
-    """The last ``k`` rows of each series in ``order``.  A rank filter over a
-    window lets Spark keep only k rows per series in each task before the
-    shuffle, so the exchange carries at most k rows per series per task."""
-    desc = [F.col(c).desc_nulls_first() for c in order]
-    w = Window.partitionBy("currency", "country").orderBy(*desc)
-    return df.where(has_series()).withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
-
-
 def series_lag_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 14 volatile rows of each series: the history that lets a
     scorer continue lags on new data."""
@@ -352,17 +343,22 @@ _PIPELINE_DOUBLES = (
     + ["mom7", "mom30"]
 )
 
-PIPELINE_FEATURE_TABLE_SQL = f"""
+def pipeline_feature_sql(volatile_days: str) -> str:
+    """The pipeline feature table of the rows that ``volatile_days`` selects."""
+    return f"""
 SELECT * FROM (
   SELECT date, currency, country, exchange_rate, pct1, pct7, pct30, rolling7, rolling30, vol_7d, vol_30d,
     CASE WHEN {_NO_SERIES} THEN 0 WHEN lead(pct1) OVER w > 0 THEN 1 ELSE 0 END AS target,
     {_pipeline_lags()},
     pct7 - pct1 AS mom7, pct30 - pct7 AS mom30
-  FROM ({RENAMED_DAYS_SQL})
+  FROM ({volatile_days})
   WINDOW w AS (PARTITION BY currency, country ORDER BY {_DAY_ORDER})
 ) WHERE {_complete(_PIPELINE_DOUBLES, ['date', 'currency', 'country', 'target'])}
 """
 
+
+PIPELINE_FEATURE_TABLE_SQL = pipeline_feature_sql(RENAMED_DAYS_SQL)
+
 TIMESTAMPS_SQL = f"SELECT currency, country, date FROM ({PIPELINE_FEATURE_TABLE_SQL})"
 
 _PIPELINE_COLUMNS = (

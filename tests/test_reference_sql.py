@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from fxpanel.plans import features, panel, stored
+from fxpanel.plans import features, panel, stored, upkeep
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -47,6 +47,9 @@ CASES = {
     "accuracy_by_country": (stored.accuracy_by_country, stored.ACCURACY_BY_COUNTRY_SQL),
     "daily_prediction_summary": (stored.daily_prediction_summary, stored.DAILY_SUMMARY_SQL),
     "prediction_monitor": (stored.prediction_monitor, stored.PREDICTION_MONITOR_SQL),
+    "panel_rebuild_job": (upkeep.panel_rebuild_job, upkeep.REBUILT_PANEL_SQL),
+    "backtest_job": (upkeep.backtest_job, upkeep.BACKTEST_SQL),
+    "feature_update_job": (upkeep.feature_update_job, upkeep.FEATURE_CHANGES_SQL),
     "calibration_report": (stored.calibration_report, stored.CALIBRATION_SQL),
 }
 
