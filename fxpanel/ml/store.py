@@ -90,3 +90,29 @@ def cached_fit(
         save_model(spark, model, folder, name)
         return model
     return load_model(spark, folder, name)
+
+
+def put_in_service(spark: SparkSession, path: str, model_path: str) -> None:
+    """Make the saved model at ``model_path`` the one that :func:`load_in_service`
+    finds under ``path``.  The switch is one appended row, so a reader sees either
+    the former model or the new one, and earlier ones stay for going back."""
+    number = _releases(spark, path).agg(F.max("number")).first()[0] or 0
+    row = spark.createDataFrame([(number + 1, model_path)], _RELEASE)
+    row.coalesce(1).write.mode("append").json(f"{path}/releases")
+
+
+def load_in_service(spark: SparkSession, path: str) -> DirectionModel:
+    """The model last put in service under ``path``."""
+    return load_model(spark, _releases(spark, path).orderBy(F.desc("number")).first()["model_path"])
+
+
+_RELEASE = "number bigint, model_path string"
+
+
+def _releases(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(_RELEASE).json(f"{path}/releases")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _RELEASE)

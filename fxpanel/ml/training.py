@@ -10,8 +10,10 @@ trees by ``fxpanel.ml.boosting``.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, StringIndexerModel, TargetEncoder, VectorAssembler
@@ -38,6 +40,9 @@ TARGET_SMOOTHING = 20.0
 # level; large data keeps one partition per this many rows.
 ROWS_PER_PARTITION = 500_000
 
+# Forests that are fitted at the same time.
+FITS_AT_ONCE = 4
+
 
 @dataclass
 class DirectionModel:
@@ -127,30 +132,13 @@ def forest_classifier(params: ForestParams) -> RandomForestClassifier:
     )
 
 
-def fit_direction_model(
-    train: DataFrame,
-    features: list[str],
-    model_type: str = BOOSTED,
-    boosting: BoostingParams = BoostingParams(),
-    forest: ForestParams = ForestParams(),
-    threshold: float | None = None,
-    max_iter: int | None = None,
-    label: str = TARGET,
-) -> DirectionModel:
-    """Fit one binary direction classifier on the training rows.
-
-    The assembled vectors are written to the shared checkpoint folder first:
-    every boosting round reads them again, and none repeats the feature steps."""
+def fit_inputs(train: DataFrame, features: list[str], label: str = TARGET) -> tuple[PipelineModel, DataFrame]:
+    """The stages that turn rows into input vectors, fitted on the training rows,
+    and those rows' vectors with their label.  The vectors are written to the shared
+    checkpoint folder: learners read them many times, and none repeats the
+    feature steps."""
     ensure_checkpointing(train.sparkSession)
     indexer = fit_indexer(train, features)
-    if model_type == BOOSTED:
-        params = asdict(boosting)
-        if max_iter is not None:
-            params["max_iter"] = int(max_iter)
-    elif model_type == FOREST:
-        params = asdict(forest)
-    else:
-        raise ValueError(f"unknown model type {model_type!r}")
     rows = train.select(*features, F.col(label).cast("double").alias("_label"))
     stages = [indexer, finite_inputs(features)]
     if indexer.getInputCols():
@@ -167,15 +155,48 @@ def fit_direction_model(
         stages.append(plain_numbers(indexer.getInputCols()))
     stages.append(VectorAssembler(inputCols=assembled_inputs(features), outputCol="features", handleInvalid="error"))
     inputs = Pipeline(stages=stages).fit(rows)
-    vectors = inputs.transform(rows).select("features", "_label")
-    vectors = materialize(vectors, "training-vectors")
-    if model_type == BOOSTED:
-        classifier = fit_boosted_trees(vectors, boosting, params["max_iter"])
-    else:
-        vectors = vectors.coalesce(max(1, math.ceil(vectors.count() / ROWS_PER_PARTITION)))
-        classifier = forest_classifier(forest).fit(vectors)
-    pipeline = PipelineModel(stages=[*inputs.stages, classifier])
-    return DirectionModel(pipeline, list(features), model_type, threshold, params)
+    return inputs, materialize(inputs.transform(rows).select("features", "_label"), "training-vectors")
+
+
+def fit_forests(
+    train: DataFrame, features: list[str], settings: list[ForestParams], threshold: float | None = None, label: str = TARGET
+) -> list[DirectionModel]:
+    """One random forest for each of ``settings``, on the same input vectors.  The
+    forests are fitted side by side, so that small ones fill the cluster together."""
+    inputs, vectors = fit_inputs(train, features, label)
+    # Both classes exist, even where the training rows hold only one.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    vectors = vectors.select("features", F.col("_label").alias("_label", metadata=classes))
+    vectors = vectors.coalesce(max(1, math.ceil(vectors.count() / ROWS_PER_PARTITION)))
+    in_session = inheritable_thread_target(train.sparkSession)
+    with ThreadPoolExecutor(min(FITS_AT_ONCE, len(settings))) as pool:
+        fitted = [pool.submit(in_session(forest_classifier(forest).fit), vectors) for forest in settings]
+        return [
+            DirectionModel(PipelineModel(stages=[*inputs.stages, one.result()]), list(features), FOREST, threshold, asdict(forest))
+            for one, forest in zip(fitted, settings)
+        ]
+
+
+def fit_direction_model(
+    train: DataFrame,
+    features: list[str],
+    model_type: str = BOOSTED,
+    boosting: BoostingParams = BoostingParams(),
+    forest: ForestParams = ForestParams(),
+    threshold: float | None = None,
+    max_iter: int | None = None,
+    label: str = TARGET,
+) -> DirectionModel:
+    """Fit one binary direction classifier on the training rows."""
+    if model_type == FOREST:
+        return fit_forests(train, features, [forest], threshold, label)[0]
+    if model_type != BOOSTED:
+        raise ValueError(f"unknown model type {model_type!r}")
+    rounds = boosting.max_iter if max_iter is None else int(max_iter)
+    inputs, vectors = fit_inputs(train, features, label)
+    classifier = fit_boosted_trees(vectors, boosting, rounds)
+    params = {**asdict(boosting), "max_iter": rounds}
+    return DirectionModel(PipelineModel(stages=[*inputs.stages, classifier]), list(features), model_type, threshold, params)
 
 
 def score(model: DirectionModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
