@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxpanel.ml.store import load_model
+from fxpanel.ml.store import load_model, save_model
 from fxpanel.ml.training import score
 from fxpanel.plans.panel import VOLATILITY_QUANTILE_SQL, panel_threshold
 from fxpanel.session import new_run_folder
@@ -66,6 +66,24 @@ def stream_scoring_job(spark: SparkSession, data_dir: str, model_path: str | Non
     return feed.predictions(spark, out)
 
 
+def stream_outcome_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every live prediction next to the move that its series made next.
+    ``model_path`` names the saved model; without it, that of this panel is saved
+    and loaded from there."""
+    from fxpanel.plans.models import pipeline_model
+
+    if model_path is None:
+        model_path = save_model(spark, pipeline_model(spark, data_dir)[0], new_run_folder(spark, "outcome-model"), "model")
+    model = load_model(spark, model_path)
+
+    def scorer(rows: DataFrame) -> DataFrame:
+        return score(model, rows, ["msg_id", "event_time", "currency", "country", "pct1"])
+
+    folder = new_run_folder(spark, "feed")
+    out = feed.run_feed(spark, *feed_source(spark, data_dir), folder, model.threshold, scorer, with_outcomes=True)
+    return feed.outcomes(spark, out)
+
+
 # Reference SQL (DuckDB) over the tables registered as views under their
 # names: the whole feed processed at once, which the stream must equal
 # however its messages fall into micro-batches.
@@ -119,3 +137,16 @@ SELECT * FROM (
   WINDOW w AS (PARTITION BY currency, country ORDER BY event_time, msg_id)
 ) WHERE {" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in _STREAM_DOUBLES)}
 """
+
+#: Feature rows with the next accepted message of their series.
+STREAM_OUTCOMES_SQL = f"""
+SELECT * FROM (
+  SELECT msg_id, event_time, currency, country, lead(msg_id) OVER w AS outcome_msg_id,
+         lead(event_time) OVER w AS outcome_time, lead(pct_change_1d) OVER w AS actual_pct1,
+         CASE WHEN lead(pct_change_1d) OVER w > 0 THEN 1 ELSE 0 END AS actual_up
+  FROM ({FEED_INGEST_SQL}) i, ({VOLATILITY_QUANTILE_SQL}) t
+  WHERE NOT i.late AND i.pct_change_1d IS NOT NULL AND NOT isnan(i.pct_change_1d)
+    AND i.rolling_7d_vol > t.threshold AND NOT isnan(i.rolling_7d_vol)
+  WINDOW w AS (PARTITION BY currency, country ORDER BY event_time, msg_id)
+) WHERE outcome_msg_id IS NOT NULL AND msg_id IN (SELECT msg_id FROM ({STREAM_FEATURE_ROWS_SQL}))
+"""
