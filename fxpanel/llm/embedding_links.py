@@ -48,16 +48,22 @@ def _unit_rows(vectors: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _place(batches: Iterator[pa.RecordBatch], reach: float) -> Iterator[pa.RecordBatch]:
+def block_shares(size: int, cosine: float) -> np.ndarray:
+    """Share of each block in the squared distance of vectors of this cosine."""
+    starts = np.arange(0, size, BLOCK_DIMS)
+    return (2 - 2 * cosine) * np.minimum(BLOCK_DIMS, size - starts) / size + SLACK
+
+
+def _place(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
     """Each vector once per block, with the cell of its first coordinate."""
     for batch in batches:
         sizes = np.array([len(v) for v in batch["vector"]])
         for size in np.unique(sizes).tolist():
             part = batch.filter(pa.array(sizes == size))
             turned = _unit_rows(part["vector"], size) @ rotation(size)
-            for block, at in enumerate(range(0, size, BLOCK_DIMS)):
-                width = np.sqrt(reach * min(BLOCK_DIMS, size - at) / size) * (1 + SLACK) + SLACK
-                cells = np.floor(turned[:, at] / width).astype(np.int64)
+            for block, share in enumerate(block_shares(size, cosine)):
+                # Wider than any distance within the share, so that it spans one border at most.
+                cells = np.floor(turned[:, block * BLOCK_DIMS] / (np.sqrt(share) + SLACK)).astype(np.int64)
                 columns = [part["id"], part["vector"], *(pa.array(np.full(len(part), x)) for x in (size, block)), pa.array(cells)]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "vector", "size", "block", "home"])
 
@@ -70,7 +76,7 @@ def compare_cell(table: pa.Table, cosine: float) -> pa.RecordBatch:
     unit = _unit_rows(table["vector"], size)
     turned = unit @ rotation(size)
     starts = np.arange(0, size, BLOCK_DIMS)
-    shares = (2 - 2 * cosine) * np.minimum(BLOCK_DIMS, size - starts) / size + SLACK
+    shares = block_shares(size, cosine)
     # Along the block's second axis the rows are in order, so each set of rows
     # is compared with those that follow within reach only.
     axis = min(starts[block] + 1, size - 1)
@@ -127,7 +133,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     usable = usable.select(F.col("vec_id").cast("bigint").alias("id"), value.alias("vector"))
     kind = vectors.schema["embedding"].dataType.simpleString()
     placed = usable.mapInArrow(
-        lambda batches: _place(batches, 2 - 2 * cosine),
+        lambda batches: _place(batches, cosine),
         f"id bigint, vector {kind}, size bigint, block bigint, home bigint",
     )
     # Neighbours along the axis lie in the same cell or the next, so each vector

@@ -82,7 +82,7 @@ def _account_pattern() -> str:
     known = "|".join(ACCOUNT_CHARS.values())
     sized = "|".join(f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{chars - 4}}}" for chars, codes in ACCOUNT_CHARS.items())
     other = f"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}"
-    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{sized}|{other})(?![A-Za-z0-9])"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{sized}|{other})(?![A-Za-z0-9@])"
 
 
 @dataclass(frozen=True)
@@ -217,8 +217,9 @@ def _redacted(parts: Column, kind: Kind) -> Column:
 def redact_personal_data(documents: DataFrame) -> DataFrame:
     """``documents`` with every span of personal data in ``text`` replaced by
     its kind in brackets, such as ``[EMAIL]``.  Kinds are replaced one after
-    the other.  Texts without any, nulls included, stay as they are."""
-    for kind in KINDS:
+    the other, account numbers first, as their digits can look like a card.
+    Texts without any, nulls included, stay as they are."""
+    for kind in sorted(KINDS, key=lambda kind: kind.name != "iban"):
         parts = F.col("__parts")
         text = F.col("text")
         documents = documents.withColumn("__parts", F.when(_has(text, kind), _parts(text, kind)))

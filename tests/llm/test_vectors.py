@@ -27,3 +27,15 @@ def test_links_against_all_pairs(spark, monkeypatch):
     assert [found[i].component_id for i in range(240)] == label.tolist()
     assert all(found[i].n_links == 0 and found[i].kept for i in range(240, len(rows)))
     assert embedding_links.link_vectors(table.limit(0)).count() == 0
+
+
+def test_links_across_a_whole_cell(spark):
+    # Nearly a block's whole share lies along its first axis, from just below one border to the next.
+    size = 32
+    first = np.sqrt(embedding_links.block_shares(size, 0.95)[0]) - 5e-6
+    turned = np.zeros((2, size))
+    turned[:, 0] = -1e-7, first - 1e-7
+    turned[:, embedding_links.BLOCK_DIMS] = np.sqrt(1 - turned[:, 0] ** 2)
+    rows = [(i, v.tolist()) for i, v in enumerate(turned @ embedding_links.rotation(size).T)]
+    found = embedding_links.link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), 0.95)
+    assert [row.n_links for row in found.collect()] == [1, 1]
