@@ -34,8 +34,12 @@ UNITS = 24
 #: Most frequent words whose counts every task holds; the rest is joined.
 HELD_COUNTS = 100_000
 
-#: Steps per window, texts read side by side, passes over the texts, step size.
-WINDOW, TRAINING_LANES, PASSES, RATE = 32, 64, 3, 0.01
+#: Steps per window, passes over the texts, step size.
+WINDOW, PASSES, RATE = 32, 3, 0.015
+
+#: Most texts that are read side by side, and the updates that even a short
+#: stream of texts gets by reading fewer.
+TRAINING_LANES, LEAST_UPDATES = 512, 64
 
 #: Tasks that add up the weights of all others, so the driver reads only as many.
 ADDING_TASKS = 8
@@ -51,8 +55,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+    """Along the last axis, in place.  Halving finds the maximum of short rows
+    several times faster than a reduction does."""
+    most = x
+    while most.shape[1] > 1:
+        half = most.shape[1] // 2
+        rest = most[:, 2 * half :]
+        most = np.maximum(most[:, :half], most[:, half : 2 * half])
+        if rest.shape[1]:
+            most[:, :1] = np.maximum(most[:, :1], rest)
+    x -= most
+    x -= np.log(np.exp(x) @ np.ones((x.shape[1], 1), x.dtype))
+    return x
 
 
 class RecurrentModel:
@@ -111,33 +125,43 @@ class RecurrentModel:
         scores /= len(flat)
         grads["class"], grads["class_bias"] = before.T @ scores, scores.sum(axis=0)
         back = scores @ w["class"].T
-        for g in range(CLASSES):
-            own = np.flatnonzero(group == g)
-            if len(own):
-                scores = np.exp(_log_softmax(before[own] @ w["word"][g] + w["word_bias"][g]))
-                scores[np.arange(len(own)), word[own]] -= 1
+        by_class = np.argsort(group.astype(np.uint8), kind="stable")  # so each class is one slice
+        sorted_before, sorted_word = before[by_class], word[by_class]
+        within = np.empty_like(sorted_before)
+        ends = np.cumsum(np.bincount(group, minlength=CLASSES)).tolist()
+        for g, (start, end) in enumerate(zip([0, *ends], ends)):
+            if start < end:
+                own = sorted_before[start:end]
+                scores = np.exp(_log_softmax(own @ w["word"][g] + w["word_bias"][g]))
+                scores[np.arange(end - start), sorted_word[start:end]] -= 1
                 scores /= len(flat)
-                grads["word"][g], grads["word_bias"][g] = before[own].T @ scores, scores.sum(axis=0)
-                back[own] += scores @ w["word"][g].T
+                grads["word"][g], grads["word_bias"][g] = own.T @ scores, scores.sum(axis=0)
+                np.matmul(scores, w["word"][g].T, out=within[start:end])
+        back[by_class] += within
         back = back.reshape(*ids.shape, UNITS)
+        update, reset, candidate, own = (np.stack(part) for part in zip(*memory))
+        # How candidate, gates and the candidate's part of the state move with the next
+        # state: the first three are those of the input weights, the last of the state's.
+        moves = np.empty((*ids.shape, 4, UNITS), state.dtype)
+        kept = 1 - update
+        np.multiply(kept, 1 - candidate * candidate, out=moves[:, :, 0])
+        np.multiply(before.reshape(update.shape) - candidate, update * kept, out=moves[:, :, 1])
+        np.multiply(moves[:, :, 0], reset, out=moves[:, :, 3])
+        np.multiply(moves[:, :, 3], own * (1 - reset), out=moves[:, :, 2])
         later = np.zeros_like(state)
-        moves = np.empty((*ids.shape, 4 * UNITS), state.dtype)  # of both gates and the candidate's two sides
+        weights = np.ascontiguousarray(w["state"].T)
+        goes_on = (ids != END).astype(state.dtype)[:, :, None]
         for t in range(len(ids) - 1, -1, -1):
-            update, reset, candidate, own = memory[t]
-            later = np.where((ids[t] == END)[:, None], np.float32(0), later)
-            inner = later * (1 - update) * (1 - candidate**2)
-            move = moves[t]
-            move[:, :UNITS] = later * (states[t] - candidate) * update * (1 - update)
-            move[:, UNITS : 2 * UNITS] = inner * own * reset * (1 - reset)
-            move[:, 2 * UNITS : 3 * UNITS] = inner * reset
-            move[:, 3 * UNITS :] = inner
-            later = later * update + move[:, : 3 * UNITS] @ w["state"].T + back[t]
+            later *= goes_on[t]
+            moves[t] *= later[:, None]
+            later *= update[t]
+            later += moves[t].reshape(-1, 4 * UNITS)[:, UNITS:] @ weights
+            later += back[t]
         moves = moves.reshape(-1, 4 * UNITS)
-        grads["state"] = before.T @ moves[:, : 3 * UNITS]
+        grads["state"] = before.T @ moves[:, UNITS:]
         order = np.argsort(flat, kind="stable")
         found, first = np.unique(flat[order], return_index=True)
-        given = np.concatenate([moves[:, : 2 * UNITS], moves[:, 3 * UNITS :]], axis=1)
-        grads["input"][found] = np.add.reduceat(given[order], first)
+        grads["input"][found] = np.roll(np.add.reduceat(moves[:, : 3 * UNITS][order], first), -UNITS, axis=1)
         return grads, states[-1]
 
     def train(self, streams: Iterable[np.ndarray]) -> int:
@@ -150,7 +174,7 @@ class RecurrentModel:
             if not len(stream):
                 continue
             total += len(stream)
-            lanes = min(TRAINING_LANES, max(1, len(stream) // WINDOW))
+            lanes = min(TRAINING_LANES, max(1, len(stream) // (WINDOW * LEAST_UPDATES)))
             steps = -(-len(stream) // lanes)
             ids = np.resize(stream, lanes * steps).reshape(lanes, steps).T  # the first ids fill up the last lane
             state = np.zeros((lanes, UNITS), np.float32)
