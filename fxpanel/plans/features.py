@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxpanel.functions.columns import is_present, safe_ratio
+from fxpanel.functions.columns import calendar_day, is_present, safe_ratio
 from fxpanel.operators import cleaning
 from fxpanel.operators.features import (
     feature_names_except,
@@ -25,7 +25,14 @@ from fxpanel.operators.features import (
 )
 from fxpanel.operators.history import country_counts as count_by_country
 from fxpanel.operators.history import min_history_filter as keep_long_histories
-from fxpanel.operators.series import PIPELINE_TIE_ORDER, has_series, last_rows_per_series, order_columns
+from fxpanel.operators.series import (
+    PIPELINE_TIE_ORDER,
+    RESEARCH_TIE_ORDER,
+    has_series,
+    label_and_lags,
+    last_rows_per_series,
+    order_columns,
+)
 from fxpanel.operators.splitting import research_split_order
 from fxpanel.operators.splitting import split_global as global_split
 from fxpanel.operators.splitting import split_per_series as per_series_split
@@ -47,8 +54,14 @@ PIPELINE_LAG_COLUMNS = [f"{c}_lag_{k}" for c in PIPELINE_LAGGED for k in LAGS]
 
 
 def direction_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volatile days labelled 1 when the series' next surviving return is up."""
-    labelled = research_labels_and_lags(volatile_panel(spark, data_dir))
+    """Volatile days labelled 1 when the series' next surviving return is up.
+    Rows follow each other by calendar day, however its text is written."""
+    return label_by_day(volatile_panel(spark, data_dir))
+
+
+def label_by_day(volatile: DataFrame) -> DataFrame:
+    dated = volatile.withColumn("_day", calendar_day("date"))
+    labelled = label_and_lags(dated, order_columns(dated, "_day", RESEARCH_TIE_ORDER), "pct_change_1d", {})
     return labelled.select("currency", "country", "date", "pct_change_1d", "target")
 
 
@@ -244,7 +257,12 @@ FROM ({VOLATILE_DAYS_SQL})
 WINDOW w AS (PARTITION BY currency, country ORDER BY {_TEXT_ORDER})
 """
 
-DIRECTION_LABEL_SQL = f"SELECT currency, country, date, pct_change_1d, target FROM ({RESEARCH_LABELS_SQL})"
+DIRECTION_LABEL_SQL = f"""
+SELECT currency, country, date, pct_change_1d,
+  CASE WHEN {_NO_SERIES} THEN 0 WHEN lead(pct_change_1d) OVER w > 0 THEN 1 ELSE 0 END AS target
+FROM ({VOLATILE_DAYS_SQL})
+WINDOW w AS (PARTITION BY currency, country ORDER BY CAST(substr(date, 1, 10) AS DATE), {_TEXT_ORDER.removeprefix("date, ")})
+"""
 
 LAG_FEATURES_SQL = (
     "SELECT currency, country, date, pct_change_1d, "

@@ -12,6 +12,7 @@ from fxpanel.operators.cleaning import parse_dates
 from fxpanel.operators.features import pipeline_features
 from fxpanel.operators.repair import repair_panel, rows_set_aside
 from fxpanel.operators.updates import apply_changes, feature_changes
+from fxpanel.plans.features import label_by_day
 from fxpanel.sources.tables import PANEL_SCHEMA, PREDICTIONS_SCHEMA
 
 DAY = datetime.date(2024, 1, 1)
@@ -76,3 +77,9 @@ def test_changes_turn_the_old_table_into_the_new_one(spark):
     assert {r.change for r in changes.collect()} == {"added", "removed"}
     assert "C" not in {r.country for r in changes.collect()}
     assert feature_changes(panel, batch.limit(0), 0.3).count() == 0
+
+
+def test_labels_follow_days_not_their_text(spark):
+    rows = [("2020-01-01", "ABC", "A", 1.0, 2.0, 0.0, 0.0, 2.0, 1.0), ("2020-01-01 00:00:00", "ABC", "A", 1.0, -1.0, 0.0, 0.0, 2.0, 1.0)]
+    found = label_by_day(spark.createDataFrame(rows, PANEL_SCHEMA)).collect()
+    assert {row.pct_change_1d: row.target for row in found} == {-1.0: 1, 2.0: 0}
