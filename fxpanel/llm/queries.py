@@ -117,12 +117,17 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity of every document, learned from two thirds of the labels."""
+    """Toxicity of every document and its toxic passages, learned from two thirds
+    of the labels."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     held_out = hash_bucket(F.col("doc_id"), 3) == 1
     scored = toxicity.score_toxicity(documents, toxicity.learn_toxicity(documents, labels.where(~held_out)))
     return scored.select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        F.array_join(F.transform("passages", lambda p: F.concat_ws(":", p["start"], p["end"])), ",").alias("passages"),
     )
 
 
