@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxpanel.llm.bpe import slices
 from fxpanel.llm.tables import row_key
 from fxpanel.session import materialize, ship_package
 
@@ -47,6 +48,9 @@ ADDING_TASKS = 8
 #: Texts scored side by side.
 SCORING_LANES = 2_048
 
+#: Bytes of text whose words are held at once.
+BYTES_AT_ONCE = 8 << 20
+
 LOG10 = np.log(10.0)
 
 
@@ -228,11 +232,17 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(real), np.diff(np.r_[0, total[ends]])
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in runs of rows whose words fit in memory together."""
+    for batch in batches:
+        yield from slices(batch, limit=BYTES_AT_ONCE)
+
+
 def count_words(documents: DataFrame) -> DataFrame:
     """(word, count) over all texts, summed within each task first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             found = words_of(batch["text"])[0].value_counts()
             yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "count"])
 
@@ -247,7 +257,7 @@ def _train(documents: DataFrame, frequent: pa.Array, shares: np.ndarray) -> Recu
     words_shared = spark.sparkContext.broadcast(frequent)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             words, sizes = words_of(batch["text"])
             at = pc.index_in(words, words_shared.value).fill_null(-1).to_numpy(zero_copy_only=False)
             ids = np.insert(np.where(at < 0, RARE, at + 2), np.cumsum(sizes), END).astype(np.int16)
@@ -316,7 +326,7 @@ def score_documents(documents: DataFrame, learned: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, held, held_counts = shared.value
         logs = np.log10(held_counts + 1)
-        for batch in batches:
+        for batch in _parts(batches):
             words, sizes = words_of(batch["text"])
             at = pc.index_in(words, held).fill_null(-1).to_numpy(zero_copy_only=False)
             ids = np.where((at < 0) | (at >= MODEL_WORDS), RARE, at + 2)
