@@ -21,15 +21,19 @@ def folded(name: str | Column) -> Column:
     return F.lower(trimmed(name))
 
 
+def is_usable_rate(rate: str = "exchange_rate") -> Column:
+    """True for a finite rate above 0."""
+    return F.col(rate).isNotNull() & ~F.isnan(rate) & (F.col(rate) > 0) & (F.col(rate) < float("inf"))
+
+
 def rejection(rate: str = "exchange_rate") -> Column:
     """Why a row cannot be used, reasons separated by commas; '' if it can."""
-    usable = F.col(rate).isNotNull() & ~F.isnan(rate) & (F.col(rate) > 0) & (F.col(rate) < float("inf"))
     return F.concat_ws(
         ",",
         F.when(F.col("currency").isNull(), "no currency"),
         F.when(F.col("country").isNull(), "no country"),
         F.when(F.col("date").isNull() | is_bad_date_text("date"), "bad date"),
-        F.when(~usable | F.col(rate).isNull(), "bad rate"),
+        F.when(~is_usable_rate(rate), "bad rate"),
     )
 
 

@@ -252,7 +252,7 @@ def write_outcomes(outputs: FeedOutputs, batch: DataFrame, scored: DataFrame, ba
     """Pair the predictions that were waiting, and those of this batch, with the
     accepted messages that follow them, and carry on those still open."""
     spark = batch.sparkSession
-    waiting = _read_batches(spark, outputs.path("open_predictions"), OPEN_SCHEMA, keep_id=True)
+    waiting = read_batches(spark, outputs.path("open_predictions"), OPEN_SCHEMA, keep_id=True)
     waiting = waiting.where(F.col("batch_id") < batch_id)
     last = waiting.agg(F.max("batch_id")).first()[0]
     waiting = waiting.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
@@ -356,7 +356,7 @@ def run_feed(
     return FeedOutputs(folder)
 
 
-def _read_batches(spark: SparkSession, path: str, schema: T.StructType, keep_id: bool = False) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: T.StructType, keep_id: bool = False) -> DataFrame:
     """All batches of a table; empty if no batch was ever written."""
     with_id = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     try:
@@ -371,8 +371,8 @@ def _read_batches(spark: SparkSession, path: str, schema: T.StructType, keep_id:
 def _current(spark: SparkSession, outputs: FeedOutputs, name: str, fields: list[T.StructField], next_counts: bool) -> DataFrame:
     """A table keyed by message without the rows that a later batch revised: because
     the message itself changed or, if ``next_counts``, the one after it."""
-    rows = _read_batches(spark, outputs.path(name), T.StructType(fields), keep_id=True)
-    revised = _read_batches(spark, outputs.path("revised"), REVISED_SCHEMA, keep_id=True)
+    rows = read_batches(spark, outputs.path(name), T.StructType(fields), keep_id=True)
+    revised = read_batches(spark, outputs.path("revised"), REVISED_SCHEMA, keep_id=True)
     if not next_counts:
         revised = revised.where("itself")
     last = revised.groupBy("msg_id").agg(F.max("batch_id").alias("_revised"))
@@ -387,7 +387,7 @@ INGEST_SCHEMA = T.StructType(list(FEED_SCHEMA.fields) + [T.StructField("late", T
 
 def ingested(spark: SparkSession, outputs: FeedOutputs) -> DataFrame:
     """Final ingest table: one row per kept message with its late flag."""
-    return _read_batches(spark, outputs.path("ingest"), INGEST_SCHEMA).select(*FEED_COLUMNS, "late")
+    return read_batches(spark, outputs.path("ingest"), INGEST_SCHEMA).select(*FEED_COLUMNS, "late")
 
 
 def window_stats(spark: SparkSession, outputs: FeedOutputs) -> DataFrame:
@@ -409,8 +409,8 @@ def window_stats(spark: SparkSession, outputs: FeedOutputs) -> DataFrame:
             T.StructField("country", T.StringType()),
         ]
     )
-    partials = _read_batches(spark, outputs.path("window_partials"), partial_schema)
-    series = _read_batches(spark, outputs.path("window_series"), series_schema)
+    partials = read_batches(spark, outputs.path("window_partials"), partial_schema)
+    series = read_batches(spark, outputs.path("window_series"), series_schema)
     totals = partials.groupBy("window_start").agg(
         F.sum("n_messages").alias("n_messages"),
         F.sum("n_late").alias("n_late"),

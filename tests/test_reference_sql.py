@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from fxpanel.plans import features, panel, stored, upkeep
+from fxpanel.plans import features, monitoring, panel, stored, upkeep
+from fxpanel.streaming import daily
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -50,6 +51,9 @@ CASES = {
     "panel_rebuild_job": (upkeep.panel_rebuild_job, upkeep.REBUILT_PANEL_SQL),
     "backtest_job": (upkeep.backtest_job, upkeep.BACKTEST_SQL),
     "feature_update_job": (upkeep.feature_update_job, upkeep.FEATURE_CHANGES_SQL),
+    "run_comparison_job": (monitoring.run_comparison_job, monitoring.RUN_COMPARISON_SQL),
+    "input_drift_job": (monitoring.input_drift_job, monitoring.INPUT_DRIFT_SQL),
+    "feed_to_panel_job": (daily.feed_to_panel_job, daily.DAILY_FEED_SQL),
     "calibration_report": (stored.calibration_report, stored.CALIBRATION_SQL),
 }
 
