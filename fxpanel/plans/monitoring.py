@@ -1,6 +1,6 @@
 """Jobs that watch models in use: whether one run really beats another, how stored
-probabilities should be corrected, and whether new batches still look like the
-training data."""
+probabilities should be corrected, whether new batches still look like the
+training data, and which series move before others."""
 
 from __future__ import annotations
 
@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fxpanel.operators.comparison import compare_runs, with_changed_settings
 from fxpanel.operators.drift import population_stability
 from fxpanel.operators.features import feature_names_except
+from fxpanel.operators.leads import series_leads
 from fxpanel.operators.recalibration import fit_correction, older_and_newer, squared_errors
+from fxpanel.operators.repair import repair_panel
 from fxpanel.plans.features import BATCH_FEATURES_SQL, SPLIT_GLOBAL_SQL, batch_features_with_history, persisted_pipeline_split
 from fxpanel.plans.models import train_rows
 from fxpanel.plans.stored import ALIGNED_PREDICTIONS_SQL, align_predictions
+from fxpanel.plans.upkeep import REBUILT_PANEL_SQL
 from fxpanel.session import materialize, new_run_folder
 from fxpanel.sources import tables
 
@@ -55,6 +58,11 @@ def input_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return population_stability(old, new, feature_names_except(old))
 
 
+def series_lead_job(spark: SparkSession, data_dir: str, top_k: int = 5, min_days: int = 100) -> DataFrame:
+    """For each series the others whose move today tells most about its next move."""
+    return series_leads(repair_panel(tables.panel(spark, data_dir)), top_k, min_days)
+
+
 # Reference SQL (DuckDB) over the tables registered as views under their
 # names; the tests compare the jobs above with it.
 
@@ -120,3 +128,22 @@ SELECT CAST(position AS INT) AS position, feature, sum((n - o) * ln(n / o)) AS p
 FROM shares JOIN names USING (feature)
 WHERE (SELECT count(*) FROM new) > 0 GROUP BY ALL
 """
+
+SERIES_LEADS_SQL = f"""
+WITH moves AS MATERIALIZED (
+  SELECT currency, country, date, pct_change_1d AS move,
+         lead(pct_change_1d) OVER (PARTITION BY currency, country ORDER BY date) AS next_move
+  FROM ({REBUILT_PANEL_SQL})
+),
+pairs AS (
+  SELECT f.currency, f.country, l.currency AS leader_currency, l.country AS leader_country,
+         count(*) AS n_days, corr(l.move, f.next_move) AS correlation
+  FROM moves f JOIN moves l USING (date)
+  WHERE (f.currency, f.country) <> (l.currency, l.country) AND l.move IS NOT NULL AND f.next_move IS NOT NULL
+  GROUP BY ALL HAVING count(*) >= 100 AND min(l.move) < max(l.move) AND min(f.next_move) < max(f.next_move)
+)
+SELECT currency, country, CAST(row_number() OVER (
+         PARTITION BY currency, country ORDER BY round(abs(correlation), 9) DESC, leader_currency, leader_country) AS INT) AS rank,
+       leader_currency, leader_country, n_days, correlation
+FROM pairs QUALIFY rank <= 5
+"""

@@ -9,6 +9,7 @@ import random
 
 import pytest
 
+from fxpanel.operators import leads
 from fxpanel.operators.comparison import changed_settings, compare_runs
 from fxpanel.operators.drift import population_stability, tenths
 from fxpanel.operators.recalibration import fit_correction, older_and_newer
@@ -125,3 +126,26 @@ def test_daily_rows_follow_late_messages_across_a_restart(spark, tmp_path):
             (waiting / name).rename(landing / name)
         outputs = run_daily(spark, str(landing), "*.parquet", str(tmp_path / "out"))
     assert_same_rows(daily_rows(spark, outputs), duck(data_dir(SOURCE)), DAILY_FEED_SQL)
+
+
+def test_leaders_do_not_depend_on_blocks(spark, monkeypatch):
+    rng = random.Random(4)
+    moves = [round(rng.gauss(0, 1), 3) for _ in range(60)]
+    rows = []
+    for day in range(60):
+        rows += [(DAY + datetime.timedelta(days=day), "ABC", c, m) for c, m in {
+            "first": moves[day], "copy": moves[day], "second": moves[day - 1] if day else None, "flat": 0.1,
+        }.items()]
+        rows += [(DAY + datetime.timedelta(days=day), "XYZ", f"noise {i}", rng.gauss(0, 1)) for i in range(8)]
+    rows += [(DAY + datetime.timedelta(days=day), "ABC", "short", moves[day]) for day in range(20)]
+    panel = spark.createDataFrame(rows, "date date, currency string, country string, pct_change_1d double")
+    whole = sorted(leads.series_leads(panel, 3, 30).collect())
+    top = [(r.rank, r.leader_country, r.n_days) for r in whole if r.country == "second"][:2]
+    assert top == [(1, "copy", 59), (2, "first", 59)]
+    assert "flat" not in {r.country for r in whole} | {r.leader_country for r in whole}
+    assert "short" not in {r.leader_country for r in whole}
+    monkeypatch.setattr(leads, "BLOCK", 3)
+    parted = sorted(leads.series_leads(panel, 3, 30).collect())
+    assert [r[:6] for r in parted] == [r[:6] for r in whole]
+    assert [r.correlation for r in parted] == pytest.approx([r.correlation for r in whole])
+    assert leads.series_leads(panel.limit(0)).count() == 0

@@ -53,6 +53,7 @@ CASES = {
     "feature_update_job": (upkeep.feature_update_job, upkeep.FEATURE_CHANGES_SQL),
     "run_comparison_job": (monitoring.run_comparison_job, monitoring.RUN_COMPARISON_SQL),
     "input_drift_job": (monitoring.input_drift_job, monitoring.INPUT_DRIFT_SQL),
+    "series_lead_job": (monitoring.series_lead_job, monitoring.SERIES_LEADS_SQL),
     "feed_to_panel_job": (daily.feed_to_panel_job, daily.DAILY_FEED_SQL),
     "calibration_report": (stored.calibration_report, stored.CALIBRATION_SQL),
 }
