@@ -71,12 +71,14 @@ def series_leads(panel: DataFrame, top_k: int = 5, min_days: int = 100) -> DataF
     blocks = max(1, -(-series.count() // BLOCK))
     every, own = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), F.pmod(F.hash("currency", "country"), F.lit(blocks))
     leaders = series.select("currency", "country", "days", "move", own.alias("leading"), every.alias("following"))
-    followers = series.select("currency", "country", "days", "next_move", every.alias("leading"), own.alias("following"))
+    # Names of their own: Spark prunes columns that both sides of a cogroup take from one table.
+    behind_names = {f"follower_{c}": c for c in ("currency", "country", "days")}
+    followers = series.select(*(F.col(c).alias(name) for name, c in behind_names.items()), "next_move", every.alias("leading"), own.alias("following"))
 
     def of_blocks(leading: pd.DataFrame, behind: pd.DataFrame) -> pd.DataFrame:
         if leading.empty or behind.empty:
             return pd.DataFrame({field.split()[0]: [] for field in _FOUND.split(", ")})
-        return strongest_leaders(leading, behind, top_k, min_days)
+        return strongest_leaders(leading, behind.rename(columns=behind_names), top_k, min_days)
 
     pairs = leaders.groupBy("leading", "following").cogroup(followers.groupBy("leading", "following"))
     best = Window.partitionBy("currency", "country").orderBy(F.desc("strength"), "leader_currency", "leader_country")
