@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from fxpanel.plans.panel import panel_threshold
 from fxpanel.spec import MEASURES
 from fxpanel.streaming import feed
-from fxpanel.streaming.jobs import FEED_INGEST_SQL, STREAM_FEATURE_ROWS_SQL, STREAM_OUTCOMES_SQL, STREAM_WINDOW_STATS_SQL
+from fxpanel.streaming.jobs import (
+    FEED_INGEST_SQL,
+    STREAM_FEATURE_ROWS_SQL,
+    STREAM_OUTCOMES_SQL,
+    STREAM_WINDOW_STATS_SQL,
+    run_backlog,
+)
 from tests.conftest import assert_same_rows, data_dir, duck
 
 SOURCE = "odd"
@@ -93,6 +99,14 @@ def test_messages_of_one_moment_in_several_batches(spark, tmp_path, cut):
     assert pairs == {by_hour[n]: (by_hour[n + 1], n + 2.0) for n in range(14, 23)}
 
 
+def test_backlog_of_many_files_is_one_micro_batch(spark, tmp_path):
+    (tmp_path / "fx_feed.parquet").mkdir()
+    arrival_files(str(tmp_path / "fx_feed.parquet"), 6)
+    out = run_backlog(spark, str(tmp_path), None)
+    assert os.listdir(out.path("ingest")) == ["batch_id=0"]
+    assert_same_rows(feed.ingested(spark, out), duck(data_dir(SOURCE)), FEED_INGEST_SQL)
+
+
 def test_stop_and_restart(spark, tmp_path, threshold):
     staging = tmp_path / "staging"
     landing = tmp_path / "landing"
