@@ -55,7 +55,7 @@ def daily_rows(spark: SparkSession, outputs: FeedOutputs) -> DataFrame:
     return newest.select("date", *_SERIES, "_row.*")
 
 
-def run_daily(spark: SparkSession, feed_folder: str, file_glob: str, folder: str, max_files_per_trigger: int = 1) -> FeedOutputs:
+def run_daily(spark: SparkSession, feed_folder: str, file_glob: str, folder: str, max_files_per_trigger: int | None = 1) -> FeedOutputs:
     """Take every file available in the feed folder into the daily table and stop; a
     second call with the same folder resumes from its checkpoint."""
     outputs = FeedOutputs(folder)
@@ -72,7 +72,8 @@ def run_daily(spark: SparkSession, feed_folder: str, file_glob: str, folder: str
 
 def feed_to_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed as daily rows in the panel's layout, for retraining."""
-    return daily_rows(spark, run_daily(spark, *feed_source(spark, data_dir), new_run_folder(spark, "daily-feed")))
+    folder = new_run_folder(spark, "daily-feed")
+    return daily_rows(spark, run_daily(spark, *feed_source(spark, data_dir), folder, max_files_per_trigger=None))
 
 
 #: Reference SQL (DuckDB): the whole feed at once.
