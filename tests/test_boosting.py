@@ -46,6 +46,25 @@ def test_first_split_has_the_highest_gain():
     assert tree.values == pytest.approx([g[s].sum() / (h[s].sum() + 1) for s in (~right, right)])
 
 
+def test_deeper_levels_have_the_highest_gain():
+    rng = np.random.default_rng(6)
+    binned = np.asfortranarray(rng.integers(0, boosting.BINS, (500, 3)), np.uint8)
+    slopes = np.rint(np.stack([rng.normal(size=500), rng.uniform(0.1, 0.25, 500)]) * boosting.GRADIENT_SCALE)
+    tree = boosting.grow_tree(binned, slopes, BoostingParams(max_depth=4))
+    g, h = slopes / boosting.GRADIENT_SCALE
+    leaf = np.zeros(500, int)
+    for feature, border in zip(tree.features, tree.bins):
+
+        def strength(f, b, leaf=leaf):
+            cells = 2 * leaf + (binned[:, f] > b)
+            return (np.bincount(cells, g) ** 2 / (np.bincount(cells, h) + 1)).sum()
+
+        best = max(strength(f, b) for f in range(3) for b in range(boosting.BINS - 1))
+        assert strength(feature, border) == pytest.approx(best)
+        leaf = 2 * leaf + (binned[:, feature] > border)
+    assert tree.values == pytest.approx(list(np.bincount(leaf, g, 16) / (np.bincount(leaf, h, 16) + 1)))
+
+
 def test_order_of_rows_does_not_matter(spark, rows):
     one = boosting.fit_boosted_trees(table(spark, rows), BoostingParams(), 5)
     other = boosting.fit_boosted_trees(table(spark, rows[::-1]).repartition(5), BoostingParams(), 5)
