@@ -100,11 +100,17 @@ def test_messages_of_one_moment_in_several_batches(spark, tmp_path, cut):
 
 
 def test_backlog_of_many_files_is_one_micro_batch(spark, tmp_path):
-    (tmp_path / "fx_feed.parquet").mkdir()
-    arrival_files(str(tmp_path / "fx_feed.parquet"), 6)
+    # Made up for the test: hourly messages, of which the last comes after a newer one.
+    landing = tmp_path / "fx_feed.parquet"
+    landing.mkdir()
+    moment = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
+    for i, hour in enumerate([0, 1, 2, 4, 3]):
+        row = {"msg_id": i, "event_time": moment + datetime.timedelta(hours=hour), "currency": "ABC", "country": "A",
+               **dict.fromkeys(MEASURES, 1.0), "received_at": moment + datetime.timedelta(days=1, hours=i)}
+        pq.write_table(pa.Table.from_pylist([row]), landing / f"part-{i}.parquet")
     out = run_backlog(spark, str(tmp_path), None)
     assert os.listdir(out.path("ingest")) == ["batch_id=0"]
-    assert_same_rows(feed.ingested(spark, out), duck(data_dir(SOURCE)), FEED_INGEST_SQL)
+    assert {r.msg_id: r.late for r in feed.ingested(spark, out).collect()} == {0: False, 1: False, 2: False, 3: False, 4: True}
 
 
 def test_stop_and_restart(spark, tmp_path, threshold):
