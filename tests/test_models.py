@@ -7,11 +7,22 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.ml.feature import TargetEncoder
 from pyspark.sql import functions as F
 
 from fxpanel.ml import boosting, curve
 from fxpanel.ml.store import load_model, save_model
-from fxpanel.ml.training import BOOSTED, FOREST, feature_importance, first_rounds, fit_direction_model, score
+from fxpanel.ml.training import (
+    BOOSTED,
+    FOREST,
+    TARGET_SMOOTHING,
+    category_shares,
+    feature_importance,
+    first_rounds,
+    fit_direction_model,
+    fit_indexer,
+    score,
+)
 from fxpanel.plans.models import score_per_country
 from fxpanel.spec import ForestParams
 
@@ -71,6 +82,24 @@ def test_reloaded_model_scores_identically(spark, tmp_path, rows, boosted):
     assert [r["probability"] for r in a] == [r["probability"] for r in b]
 
 
+def test_category_shares_are_looked_up(spark):
+    # Made up for the test: 3,000 countries, some of them null.
+    data = [(f"C{i % 7}", f"Land {i % 3000}" if i % 11 else None, float(i % 3 == 0)) for i in range(9_000)]
+    rows = spark.createDataFrame(data, "currency string, country string, _label double")
+    few = rows.where("country is null or country < 'Land 11'")
+    indexer = fit_indexer(few, ["currency", "country"])
+    encoder = TargetEncoder(
+        inputCols=indexer.getOutputCols(), outputCols=["a", "b"], labelCol="_label", targetType="binary",
+        handleInvalid="keep", smoothing=TARGET_SMOOTHING,
+    ).fit(indexer.transform(few))
+    shares = category_shares(few, indexer)
+    both = shares.transform(encoder.transform(indexer.transform(rows))).collect()
+    assert all((r["a"], r["b"]) == pytest.approx((r["currency__share"], r["country__share"]), abs=1e-15) for r in both)
+    indexer = fit_indexer(rows, ["currency", "country"])
+    plan = category_shares(rows, indexer).transform(indexer.transform(rows))._jdf.queryExecution().optimizedPlan()
+    assert "CASE WHEN" not in plan.toString()
+
+
 def test_unseen_and_null_categories_score(spark, boosted):
     new = spark.createDataFrame(
         [("ZZZ", "Nowhere", 0.5, 0.0, 0.0), (None, None, -0.5, 0.0, 0.0)],
