@@ -8,6 +8,7 @@ import random
 
 import pytest
 from pyspark.ml.feature import TargetEncoder
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from fxpanel.ml import boosting, curve
@@ -65,6 +66,15 @@ def test_probabilities_and_accuracy(rows, boosted):
     assert acc > 0.9
 
 
+def test_scores_are_those_of_the_classifier(rows, boosted):
+    whole = boosted.pipeline.transform(rows).select("signal", vector_to_array("probability")[1].alias("p"))
+    expected = {r["signal"]: r["p"] for r in whole.collect()}
+    scored = score(boosted, rows, ["signal"])
+    assert {r["signal"]: r["probability"] for r in scored.collect()} == pytest.approx(expected, abs=1e-12)
+    # One comparison serves a whole batch; no tree is walked through row by row.
+    assert "ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_planted_feature_ranks_first(spark, boosted):
     imp = feature_importance(boosted, spark).orderBy("rank").collect()
     assert imp[0]["feature"] == "signal"
