@@ -6,20 +6,20 @@ classes form a prefix tree, whose statistically compatible states are merged
 (Hoeffding bound) into a small probabilistic automaton.  Tokens that several
 documents use, as keys rarely are, and words too short for a credential give a
 second automaton, that of ordinary text.  A token is reported when the first
-explains it better than the second, by more than it does for ordinary tokens that
-neither has seen."""
+explains it better than the second, by more than it does for ordinary tokens.
+Trees, probabilities and that limit are counted over all values of all texts."""
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
-import zlib
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field, replace
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxpanel.session import materialize, ship_package
@@ -42,16 +42,16 @@ RULES = (
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+")
 LEAST_CHARS = min(rule[3] for rule in RULES)
 
-#: Most distinct examples that each automaton is inferred from.
-EXAMPLES = 500
+#: Size of an automaton: the most frequent steps of its prefix tree, and that tree's
+#: depth.  Strings that leave the tree go on as new ones would.
+STEPS, DEPTH = 1_000, 100
 
-#: Ordinary tokens that are counted over all texts to find those examples, and to
-#: set how much better a secret must fit.
-ORDINARY = 20_000
-
-#: Share of unseen ordinary tokens that may pass for secrets.
+#: Share of ordinary tokens that may pass for secrets.
 FALSE_SHARE = 0.001
 
+#: Gains are rounded up to this fraction of a bit before they are counted.
+GAIN_SCALE = 1_000
+
 #: Confidence of the test that keeps two states apart.
 MERGE_ALPHA = 0.05
 
@@ -61,7 +61,7 @@ LEAST_GAIN = 0.5
 #: Probability of a step that an automaton has never seen.
 UNSEEN = 1e-3
 
-#: Most tokens whose outcome a task remembers.
+#: Most tokens, and most formats, whose outcome a task remembers.
 REMEMBERED = 200_000
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
@@ -113,10 +113,11 @@ def _fold(into: State, tree: State) -> None:
         into.ends += tree.ends
         for symbol, count in tree.steps.items():
             into.steps[symbol] = into.steps.get(symbol, 0) + count
+        for symbol, state in tree.next.items():
             if symbol in into.next:
-                pairs.append((into.next[symbol], tree.next[symbol]))
+                pairs.append((into.next[symbol], state))
             else:
-                into.next[symbol] = tree.next[symbol]
+                into.next[symbol] = state
 
 
 def infer_automaton(examples: Iterable[str]) -> State:
@@ -130,6 +131,11 @@ def infer_automaton(examples: Iterable[str]) -> State:
             state = state.next.setdefault(symbol, State())
         state.visits += 1
         state.ends += 1
+    return merge_states(start)
+
+
+def merge_states(start: State) -> State:
+    """Merge the compatible states of a prefix tree, the most visited first."""
     settled = [start]
     ids = {id(start)}
     open_steps = [(start, symbol) for symbol in start.next]
@@ -186,57 +192,146 @@ def _other_tokens(text: str, known: list[tuple[str, int, int, str]]) -> Iterator
             yield match
 
 
-def _order(value: str) -> tuple[int, str]:
-    return zlib.crc32(value.encode("utf-8", "surrogatepass")), value
-
-
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's credentials and ordinary tokens with the smallest hashes, and how
-    many of its texts hold each.  The counts are whole: what is among the smallest
-    in the end always was."""
-    sizes = {True: EXAMPLES, False: ORDINARY}
-    counts: dict[bool, dict[str, int]] = {True: {}, False: {}}
-    bounds = dict.fromkeys(counts, (math.inf, ""))
+def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The credentials and the other tokens of each batch, with the number of texts
+    that hold them."""
     for batch in batches:
+        counts: dict[bool, Counter[str]] = {True: Counter(), False: Counter()}
         for text in batch["text"]:
             text = text.as_py() or ""
             known = rule_spans(text)
             words = (match[0] for match in _other_tokens(text, known)) if known else TOKEN.findall(text)
-            for secret, values in ((True, {span[3] for span in known}), (False, set(words))):
-                for value in values:
-                    if _order(value) <= bounds[secret]:
-                        counts[secret][value] = counts[secret].get(value, 0) + 1
+            counts[True].update({span[3] for span in known})
+            counts[False].update(set(words))
         for secret, found in counts.items():
-            if len(found) > sizes[secret]:
-                kept = heapq.nsmallest(sizes[secret], found, key=_order)
-                counts[secret], bounds[secret] = {value: found[value] for value in kept}, _order(kept[-1])
-    rows = [(secret, value, n) for secret, found in counts.items() for value, n in found.items()]
-    columns = zip(*rows) if rows else ([], [], [])
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(c, kind) for c, kind in zip(columns, (pa.bool_(), pa.string(), pa.int64()))], ["secret", "value", "texts"]
-    )
+            columns = ([secret] * len(found), pa.bool_()), (list(found), pa.string()), (list(found.values()), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(*column) for column in columns], ["secret", "value", "texts"])
+
+
+def count_formats(documents: DataFrame) -> DataFrame:
+    """(secret, format, n): how many distinct credentials and ordinary tokens of all
+    texts have each sequence of character classes."""
+    found = documents.select("text").mapInArrow(_values, "secret boolean, value string, texts bigint")
+    found = found.groupBy("value").agg(F.max("secret").alias("secret"), F.sum("texts").alias("texts"))
+    taught = found.where(F.col("secret") | (F.col("texts") > 1) | (F.length("value") < LEAST_CHARS))
+    classes = F.translate("value", "".join(map(chr, _CLASSES)), "".join(_CLASSES.values()))
+    return taught.groupBy("secret", classes.alias("format")).agg(F.count("*").alias("n"))
+
+
+def prefix_tree(formats: DataFrame) -> State:
+    """The most frequent steps of the prefix tree of all ``formats`` (format, n)."""
+    depth = F.explode(F.sequence(F.lit(0), F.least(F.length("format"), F.lit(DEPTH)))).alias("depth")
+    steps = formats.select("format", "n", depth).groupBy(
+        F.col("format").substr(F.lit(1), F.col("depth")).alias("prefix"),
+        F.col("format").substr(F.col("depth") + 1, F.lit(1)).alias("symbol"),  # empty at the end
+    ).agg(F.sum("n").alias("n"))
+    # No step is more frequent than the one before it, so none lacks its state.
+    rows = steps.orderBy(F.desc("n"), F.length("prefix"), "prefix", "symbol").limit(STEPS).collect()
+    states: dict[str, State] = {}
+    for row in sorted(rows, key=lambda row: len(row.prefix)):
+        if row.prefix not in states:
+            states[row.prefix] = State()
+            if row.prefix:
+                states[row.prefix[:-1]].next[row.prefix[-1]] = states[row.prefix]
+        state = states[row.prefix]
+        state.visits += row.n
+        if row.symbol:
+            state.steps[row.symbol] = row.n
+        else:
+            state.ends = row.n
+    return states.get("", State())
+
+
+def link_states(start: State) -> list[dict[str, int]]:
+    """For each state the number of the next one by symbol; the start is 0.  Where the
+    tree was left, a string goes on as one that starts with that symbol."""
+    states, numbers = [start], {id(start): 0}
+    for state in states:
+        for after in state.next.values():
+            if id(after) not in numbers:
+                numbers[id(after)] = len(states)
+                states.append(after)
+    symbols = sorted(set(_CLASSES.values()))
+    return [{c: numbers[id(state.next.get(c) or start.next.get(c, start))] for c in symbols} for state in states]
 
 
-@dataclass(frozen=True)
+def count_steps(formats: DataFrame, links: list[dict[str, int]]) -> list[tuple[int, str, int]]:
+    """(state, symbol, n): how often all ``formats`` take each step; the symbol is
+    empty where they end."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[tuple[int, str]] = Counter()
+        for batch in batches:
+            for classes, n in zip(batch["format"].to_pylist(), batch["n"].to_pylist()):
+                state = 0
+                for symbol in classes:
+                    counts[state, symbol] += n
+                    state = links[state][symbol]
+                counts[state, ""] += n
+        rows = [{"state": state, "symbol": symbol, "n": n} for (state, symbol), n in counts.items()]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([("state", pa.int32()), ("symbol", pa.string()), ("n", pa.int64())]))
+
+    steps = formats.select("format", "n").mapInArrow(walk, "state int, symbol string, n bigint")
+    return [tuple(row) for row in steps.groupBy("state", "symbol").agg(F.sum("n")).collect()]
+
+
+def counted_automaton(links: list[dict[str, int]], counts: list[tuple[int, str, int]]) -> State:
+    """The automaton with these links and counts; returns its start."""
+    states = [State() for _ in links]
+    for state, after in zip(states, links):
+        state.next = {symbol: states[number] for symbol, number in after.items()}
+    for number, symbol, n in counts:
+        states[number].visits += n
+        if symbol:
+            states[number].steps[symbol] = n
+        else:
+            states[number].ends = n
+    return states[0]
+
+
+@dataclass
 class Formats:
-    """Automata of credentials and of ordinary text, and the bits per character by
-    which the first must explain a secret better."""
+    """Links and counts of the automata of credentials and of ordinary text, and the
+    bits per character by which the first must explain a secret better."""
+
+    secret: tuple[list, list]
+    plain: tuple[list, list]
+    least: float = LEAST_GAIN
+
+    def gain(self) -> Callable[[str], float]:
+        """By how many bits per character the first explains a string better."""
+        secret, plain = counted_automaton(*self.secret), counted_automaton(*self.plain)
+        return lambda text: bits_per_character(secret, text) - bits_per_character(plain, text)
 
-    secret: State
-    plain: State
-    least: float
 
-    def gain(self, value: str) -> float:
-        return bits_per_character(self.secret, value) - bits_per_character(self.plain, value)
+def learn_formats(formats: DataFrame) -> Formats | None:
+    """Both automata and the limit, from all rows of :func:`count_formats`; None
+    without credentials."""
 
+    def automaton(rows: DataFrame) -> tuple[list, list]:
+        links = link_states(merge_states(prefix_tree(rows)))
+        return links, count_steps(rows, links)
 
-def learn_formats(credentials: list[str], ordinary: list[str]) -> Formats:
-    """``ordinary``: the first :data:`EXAMPLES` teach, the others set the limit."""
-    formats = Formats(infer_automaton(credentials), infer_automaton(ordinary[:EXAMPLES]), LEAST_GAIN)
-    gains = sorted(formats.gain(value) for value in ordinary[EXAMPLES:] if len(value) >= LEAST_CHARS)
-    if not gains:
-        return formats
-    return replace(formats, least=max(LEAST_GAIN, gains[math.ceil(len(gains) * (1 - FALSE_SHARE)) - 1]))
+    credentials, ordinary = formats.where("secret"), formats.where("NOT secret")
+    if credentials.isEmpty():
+        return None
+    learned = Formats(automaton(credentials), automaton(ordinary))
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gain = learned.gain()
+        for batch in batches:
+            found = [math.ceil(gain(classes) * GAIN_SCALE) for classes in batch["format"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), batch["n"]], ["gain", "n"])
+
+    scored = ordinary.where(F.length("format") >= LEAST_CHARS).select("format", "n").mapInArrow(gains, "gain bigint, n bigint")
+    counted = sorted(map(tuple, scored.groupBy("gain").agg(F.sum("n")).collect()), reverse=True)
+    passing = FALSE_SHARE * sum(n for _, n in counted)
+    for gain, n in counted:
+        passing -= n
+        if passing < 0:  # this gain and those below it are ordinary
+            learned.least = max(LEAST_GAIN, gain / GAIN_SCALE)
+            break
+    return learned
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
@@ -246,34 +341,26 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     characters and the end is exclusive.  Null and empty texts have none, and
     where no credentials are known none are reported by format.
 
-    The automata come from a documented number of examples, those with the
-    smallest hashes of all texts; they then score every token."""
+    The automata and the limit come from all credentials and ordinary tokens."""
     spark = documents.sparkSession
     ship_package(spark)
     kind = documents.schema["doc_id"].dataType.simpleString()
-    found = documents.select("text").mapInArrow(_examples, "secret boolean, value string, texts bigint")
-    found = materialize(found.groupBy("secret", "value").agg(F.sum("texts").alias("texts")), "secret-examples")
-
-    def examples(secret: bool, size: int) -> list[Row]:
-        chosen = found.where(F.col("secret") == secret).orderBy(F.crc32(F.encode("value", "UTF-8")), "value")
-        return chosen.limit(size).collect()
-
-    credentials = [row.value for row in examples(True, EXAMPLES)]
-    known = set(credentials)
-    words = [
-        row.value for row in examples(False, ORDINARY)
-        if (row.texts > 1 or len(row.value) < LEAST_CHARS) and row.value not in known
-    ]
-    models = spark.sparkContext.broadcast(learn_formats(credentials, words) if credentials else None)
+    learned = learn_formats(materialize(count_formats(documents), "formats"))
+    models = spark.sparkContext.broadcast(learned)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         outcomes: dict[str, bool] = {}
+        gain = models.value.gain() if models.value else None
+
+        @lru_cache(REMEMBERED)
+        def fits(classes: str) -> bool:
+            return gain(classes) > models.value.least
 
         def reported(value: str) -> bool:
             if value not in outcomes:
                 if len(outcomes) >= REMEMBERED:
                     outcomes.clear()
-                outcomes[value] = models.value.gain(value) > models.value.least
+                outcomes[value] = fits(value.translate(_CLASSES))
             return outcomes[value]
 
         names = ("kind", "start", "end", "value")
@@ -282,7 +369,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
             for text in batch["text"]:
                 text = text.as_py() or ""
                 spans = rule_spans(text)
-                if models.value:
+                if gain:
                     others = [m for m in _other_tokens(text, spans) if len(m[0]) >= LEAST_CHARS and reported(m[0])]
                     spans += [("format", m.start(), m.end(), m[0]) for m in others]
                     spans.sort(key=lambda span: span[1])  # stable: rules keep their order
