@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from fxpanel.session import materialize, ship_package
 
-#: Series of a block.  A task holds two blocks, each with a series' days at most.
-BLOCK = 128
+#: Series of a block.  A task holds two blocks, a few hundred MB with 15 years of days.
+#: Every series is sent out once for each block, so few large blocks shuffle less.
+BLOCK = 512
 
 _FOUND = "currency string, country string, leader_currency string, leader_country string, n_days bigint, correlation double, strength double"
 
@@ -57,30 +58,29 @@ def series_leads(panel: DataFrame, top_k: int = 5, min_days: int = 100) -> DataF
     others whose one-day return is most correlated with its own next one, over at least
     ``min_days`` common days.  Pairs where either side is constant are left out.
 
-    Every series is one row of arrays, no longer than the calendar.  Each pair of blocks
-    of series is a task of its own and passes on ``top_k`` leaders per follower."""
+    Every series is one row of arrays, no longer than the calendar.  Each two blocks of
+    series are a task of their own, which looks for leaders in both and passes on ``top_k``
+    of each block per follower."""
     ship_package(panel.sparkSession)
-    following = F.lead("pct_change_1d").over(Window.partitionBy("currency", "country").orderBy("date"))
-    moves = panel.select(
-        "currency", "country", F.unix_date("date").alias("days"),
-        *(F.coalesce(c, F.lit(math.nan)).alias(name) for c, name in ((F.col("pct_change_1d"), "move"), (following, "next_move"))),
-    )
-    parts = ("days", "move", "next_move")
-    listed = moves.groupBy("currency", "country").agg(F.collect_list(F.struct(*parts)).alias("_rows"))
-    series = materialize(listed.select("currency", "country", *(F.col(f"_rows.{part}").alias(part) for part in parts)), "series")
+    move = F.coalesce("pct_change_1d", F.lit(math.nan)).alias("move")
+    moves = F.array_sort(F.collect_list(F.struct(F.unix_date("date").alias("days"), move))).alias("moves")
+    listed = panel.groupBy("currency", "country").agg(moves)
+    series = materialize(listed.select("currency", "country", "moves.days", "moves.move"), "series")
     blocks = max(1, -(-series.count() // BLOCK))
-    every, own = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), F.pmod(F.hash("currency", "country"), F.lit(blocks))
-    leaders = series.select("currency", "country", "days", "move", own.alias("leading"), every.alias("following"))
-    # Names of their own: Spark prunes columns that both sides of a cogroup take from one table.
-    behind_names = {f"follower_{c}": c for c in ("currency", "country", "days")}
-    followers = series.select(*(F.col(c).alias(name) for name, c in behind_names.items()), "next_move", every.alias("leading"), own.alias("following"))
+    own, every = F.pmod(F.hash("currency", "country"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    sent = series.select("*", own.alias("block"), every.alias("other"))
 
-    def of_blocks(leading: pd.DataFrame, behind: pd.DataFrame) -> pd.DataFrame:
-        if leading.empty or behind.empty:
+    def of_blocks(key: tuple[int, int], found: pd.DataFrame) -> pd.DataFrame:
+        found["next_move"] = [np.append(moves[1:], math.nan) for moves in found["move"]]
+        one, other = (found[found["block"] == block] for block in key)
+        if one.empty or other.empty:
             return pd.DataFrame({field.split()[0]: [] for field in _FOUND.split(", ")})
-        return strongest_leaders(leading, behind.rename(columns=behind_names), top_k, min_days)
+        leaders = [strongest_leaders(one, other, top_k, min_days)]
+        if key[0] != key[1]:
+            leaders.append(strongest_leaders(other, one, top_k, min_days))
+        return pd.concat(leaders)
 
-    pairs = leaders.groupBy("leading", "following").cogroup(followers.groupBy("leading", "following"))
+    pairs = sent.groupBy(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     best = Window.partitionBy("currency", "country").orderBy(F.desc("strength"), "leader_currency", "leader_country")
     ranked = pairs.applyInPandas(of_blocks, _FOUND).withColumn("rank", F.row_number().over(best))
     return ranked.where(F.col("rank") <= top_k).select(

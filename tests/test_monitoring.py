@@ -149,3 +149,11 @@ def test_leaders_do_not_depend_on_blocks(spark, monkeypatch):
     assert [r[:6] for r in parted] == [r[:6] for r in whole]
     assert [r.correlation for r in parted] == pytest.approx([r.correlation for r in whole])
     assert leads.series_leads(panel.limit(0)).count() == 0
+
+
+def test_each_series_is_sent_once_for_each_block(spark, monkeypatch):
+    rows = [(DAY + datetime.timedelta(days=day), "ABC", f"{i}", float(day * i % 7)) for day in range(9) for i in range(8)]
+    panel = spark.createDataFrame(rows, "date date, currency string, country string, pct_change_1d double")
+    monkeypatch.setattr(leads, "BLOCK", 4)
+    plan = leads.series_leads(panel, 3, 5)
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 1
