@@ -78,17 +78,14 @@ def read_panel_csv(spark: SparkSession, path: str) -> Ingested:
         raise ValueError(f"panel CSV {path}: missing columns {missing}")
     schema = ", ".join(f"`{n}` STRING" for n in [*names, BROKEN])
     body = lines.where(F.col("value") != F.lit(header_text))
-    fields = body.select(
-        F.col("value").alias("_line"),
-        F.from_csv(F.col("value"), schema, CSV_OPTIONS).alias(
-            "_f"
-        ),
-    )
-    day, day_ok = parse_day(F.col("_f.date"))
+    # Unpacked as a row of its own, a line is split once.  As a plain column it would be
+    # split again for every field that the filters below look at.
+    fields = body.select(F.col("value").alias("_line"), F.inline(F.array(F.from_csv("value", schema, CSV_OPTIONS))))
+    day, day_ok = parse_day(F.col("date"))
     parsed = {"date": day}
-    checks = [F.col(f"_f.{BROKEN}").isNull(), day_ok]
+    checks = [F.col(BROKEN).isNull(), day_ok]
     for m in MEASURES:
-        value, ok = parse_number(F.col(f"_f.`{m}`"))
+        value, ok = parse_number(F.col(f"`{m}`"))
         parsed[m] = value
         checks.append(ok)
     all_ok = checks[0]
@@ -99,10 +96,10 @@ def read_panel_csv(spark: SparkSession, path: str) -> Ingested:
         "_line",
         all_ok.alias("_ok"),
         parsed["date"].alias("date"),
-        F.col("_f.currency").alias("currency"),
-        F.col("_f.country").alias("country"),
+        "currency",
+        "country",
         *[parsed[m].alias(m) for m in MEASURES],
-        *[F.col(f"_f.`{n}`").alias(n) for n in extra],
+        *[F.col(f"`{n}`") for n in extra],
     )
     rows = typed.where(F.col("_ok")).drop("_line", "_ok")
     quarantine = typed.where(~F.col("_ok")).select(F.col("_line").alias("line"), F.lit("wrong number of fields, or unparseable date or number").alias("reason"))

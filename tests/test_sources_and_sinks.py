@@ -10,6 +10,7 @@ import pytest
 
 from fxpanel.sources import csv_ingest, sinks
 from fxpanel.sources.tables import read_batch
+from fxpanel.spec import PANEL_COLUMNS
 
 ROWS = [
     ("XAA", "Land, with comma", dt.date(2024, 1, 2), 0.1234567890123456, 0),
@@ -102,3 +103,12 @@ def test_batch_schema_is_checked_before_reading(spark, tmp_path):
     spark.createDataFrame([(dt.datetime(2025, 1, 2), "XAA", "Land")], "date timestamp, currency string, country string").write.parquet(str(missing))
     with pytest.raises(ValueError, match="pct_change_1d"):
         read_batch(spark, str(missing))
+
+
+def test_csv_lines_are_split_once(spark, tmp_path):
+    src = tmp_path / "panel.csv"
+    src.write_text(",".join(PANEL_COLUMNS) + "\n2024-01-02,XAA,Land" + ",0.5" * 6 + "\n")
+    got = csv_ingest.read_panel_csv(spark, str(src))
+    for part, rows in ((got.rows, 1), (got.quarantine, 0)):
+        assert part._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
+        assert part.count() == rows
