@@ -86,3 +86,16 @@ def test_one_label_and_no_rows(spark, rows):
     assert boosting.fit_boosted_trees(same, BoostingParams(), 3).transform(same).where("prediction = 1").count() == 50
     with pytest.raises(ValueError):
         boosting.fit_boosted_trees(same.limit(0), BoostingParams(), 3)
+
+
+def test_two_features_are_summed_at_once():
+    rng = np.random.default_rng(7)
+    binned, leaf = rng.integers(0, boosting.BINS, (200, 5)), rng.integers(0, 4, 200)
+    slopes = np.rint(rng.normal(size=(2, 200)) * boosting.GRADIENT_SCALE)
+    pairs = boosting._pairs(binned)
+    assert len(pairs) == 3
+    plain = np.zeros((2, 4, 5, boosting.BINS))
+    for total, slope in zip(plain, slopes):
+        for feature in range(5):
+            np.add.at(total, (leaf, feature, binned[:, feature]), slope)
+    assert (boosting._sums(pairs, 5, leaf, slopes, 4) == plain).all()
