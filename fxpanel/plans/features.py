input_drift_job: find the threshold once and count the training rows once

Symptom: The job read the panel again for a volatility threshold it already had, and went through all training rows for the tenths and again for their shares.
Evidence: On the ten-fold panel (0.08 GB) one run read 27.5 million rows, and two passes that placed every value by a filter over an array took most of its CPU time.
Fix: The threshold of the training rows is passed on to the batch features. The search for the tenths also returns how many rows lie between them, and places values by comparisons that Spark compiles; each column's sketches are merged apart instead of in one task.
Effect: at 1 GB of input CPU 1537 -> 1164 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 16.77 -> 13.77 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 7128 -> 4246 s, shuffle 7.03 -> 7.02 GB, spill 0.00 -> 0.00 GB, read 101.24 -> 80.18 GB, longest task 119 -> 16 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 1443 -> 982 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 16.77 -> 13.77 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -222,10 +222,11 @@ def batch_features(panel: DataFrame, batch: DataFrame, threshold: float | None,
     return features.where(F.col("source") == "batch").drop("source")
 
 
-def batch_features_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_features_with_history(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:
     """Pipeline features of the new batch, with the panel as lag history and
-    the panel's own volatility threshold."""
-    threshold = panel_threshold(spark, data_dir).value
+    the panel's own volatility threshold, which is computed unless given."""
+    if threshold is None:
+        threshold = panel_threshold(spark, data_dir).value
     return batch_features(tables.panel(spark, data_dir), raw_batch(spark, data_dir), threshold)
 
 

@@ -53,8 +53,9 @@ def recalibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model input, how far the newest batch has moved from the training rows."""
-    old = materialize(train_rows(persisted_pipeline_split(spark, data_dir)[0]), "training-rows")
-    new = materialize(batch_features_with_history(spark, data_dir), "batch-features")
+    split, threshold = persisted_pipeline_split(spark, data_dir)
+    old = materialize(train_rows(split), "training-rows")
+    new = materialize(batch_features_with_history(spark, data_dir, threshold), "batch-features")
     return population_stability(old, new, feature_names_except(old))
 
 

@@ -9,10 +9,11 @@ import random
 
 import pytest
 
-from fxpanel.operators import leads
+from fxpanel.operators import leads, quantile
 from fxpanel.operators.comparison import changed_settings, compare_runs
 from fxpanel.operators.drift import population_stability, tenths
 from fxpanel.operators.recalibration import fit_correction, older_and_newer
+from fxpanel.plans import monitoring
 from fxpanel.streaming.daily import DAILY_FEED_SQL, daily_rows, run_daily
 from tests.conftest import assert_same_rows, data_dir, duck
 from tests.test_streaming import SOURCE, arrival_files
@@ -99,6 +100,11 @@ def test_tenths_with_ties_and_infinity(spark):
     for name, values in columns.items():
         values = sorted(values)
         assert found[name] == sorted({values[-(-k * len(values) // 10) - 1] for k in range(1, 10)})
+    cuts, counts = tenths(df, list(columns), return_counts=True)
+    assert cuts == found
+    for name, values in columns.items():
+        bins = [sum(cut < value for cut in cuts[name]) for value in values]
+        assert counts[name] == [bins.count(i) for i in range(len(cuts[name]) + 1)]
 
 
 def test_drift_of_made_up_inputs(spark):
@@ -116,6 +122,27 @@ def test_drift_of_made_up_inputs(spark):
         assert population_stability(*sides, features).count() == 0
 
 
+def test_drift_of_repeated_rows_and_missing_texts(spark):
+    schema = "name string, size int"
+    old = spark.createDataFrame([("a", 1), ("a", 1), ("a", 1), (None, 2)], schema)
+    new = spark.createDataFrame([("a", 0), (None, 2), (None, 3), (None, 3)], schema)
+    found = {r.feature: r.psi for r in population_stability(old, new, old.columns).collect()}
+
+    def part(before: float, after: float) -> float:
+        return (after - before) * math.log(after / before)
+
+    # A missing text equals no other, so each side has a bin of its own for it.  The tenths of size are 1 and 2.
+    assert found["name"] == pytest.approx(part(0.75, 0.25) + part(0.25, 0.0001) + part(0.0001, 0.75))
+    assert found["size"] == pytest.approx(part(0.75, 0.25) + part(0.25, 0.25) + part(0.0001, 0.5))
+
+
+def test_drift_job_finds_the_volatility_threshold_once(spark, monkeypatch):
+    found = []
+    monkeypatch.setattr(quantile, "order_statistics", lambda *a, of=quantile.order_statistics: found.append(a[1]) or of(*a))
+    monitoring.input_drift_job(spark, data_dir("sf0.001"))
+    assert found == ["rolling_7d_vol"]
+
+
 def test_daily_rows_follow_late_messages_across_a_restart(spark, tmp_path):
     landing, waiting = tmp_path / "landing", tmp_path / "waiting"
     landing.mkdir()
