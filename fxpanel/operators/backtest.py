backtest_job: keep the repaired panel partitioned by series

Symptom: The job shuffled more than it read, mostly to bring together again panel rows that the repair had already grouped by series, and to find spellings of names it only compares in folded form.
Evidence: On the ten-fold tables (0.09 GB) one run had 13 exchanges, wrote 142 MB of shuffle and read the panel three times.
Fix: The repaired panel can keep its folded series names, so the backtest shuffles only the predictions to it. Usual spellings are joined from the left, so Spark leaves those joins out where the names are not asked for.
Effect: at 1 GB of input CPU 847 -> 479 s, shuffle 1.84 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.21 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3894 -> 1608 s, shuffle 11.42 -> 8.26 GB, spill 0.98 -> 0.00 GB, read 3.15 -> 1.27 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 804 -> 455 s, shuffle 1.84 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.21 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -9,8 +9,6 @@ from fxpanel.functions.columns import is_present, utc_day
 from fxpanel.operators.repair import folded
 from fxpanel.spec import CONFIDENCE_HIGH, CONFIDENCE_LOW
 
-_SERIES = ("_currency", "_country")
-
 
 def next_moves(predictions: DataFrame, panel: DataFrame) -> DataFrame:
     """``predictions`` (run_id, date as a day, series, probability) with ``move``, the
@@ -19,14 +17,18 @@ def next_moves(predictions: DataFrame, panel: DataFrame) -> DataFrame:
 
     Both tables pass through one window per series, latest day first, in which
     every prediction sees the last panel row before it: no join on a range of
-    days, and no more memory than one row."""
-    series = [folded("currency").alias("_currency"), folded("country").alias("_country")]
-    asked = predictions.select(*series, "date", F.lit(0).alias("_kind"), "run_id", "probability", F.lit(None).cast("struct<move:double>").alias("_row"))
+    days, and no more memory than one row.  A panel repaired ``with_series`` is
+    partitioned by series already, so only the predictions are shuffled."""
+    series = {"_currency": folded("currency"), "_country": folded("country")}
+    if not set(series) <= set(panel.columns):
+        panel = panel.withColumns(series).repartition(*series)
+    asked = predictions.withColumns(series).select(*series, "date", "run_id", "probability").repartition(*series)
+    asked = asked.select(*series, "date", F.lit(0).alias("_kind"), "run_id", "probability", F.lit(None).cast("struct<move:double>").alias("_row"))
     known = panel.select(
         *series, "date", F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("run_id"),
         F.lit(None).cast("double").alias("probability"), F.struct(F.col("pct_change_1d").alias("move")).alias("_row"),
     )
-    later = Window.partitionBy(*_SERIES).orderBy(F.desc("date"), "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy(*series).orderBy(F.desc("date"), "_kind").rowsBetween(Window.unboundedPreceding, 0)
     seen = asked.unionByName(known).withColumn("_next", F.last("_row", ignorenulls=True).over(later))
     return seen.where((F.col("_kind") == 0) & is_present("_next.move")).select(
         "run_id", "date", "probability", F.col("_next.move").alias("move")

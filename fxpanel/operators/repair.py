@@ -70,10 +70,12 @@ def changes_and_averages(rates: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     })
 
 
-def repair_panel(panel: DataFrame) -> DataFrame:
+def repair_panel(panel: DataFrame, with_series: bool = False) -> DataFrame:
     """One row per series and calendar day of the usable rows.  Names that agree
     but for case and outer white space are one series, shown in its usual
-    spelling; a day's rate is the mean of its distinct rates."""
+    spelling; a day's rate is the mean of its distinct rates.  ``with_series`` adds
+    the shared form of the names, ``_currency`` and ``_country``, by which the
+    result is partitioned: steps on whole series then need no further shuffle."""
     rows = panel.where(rejection() == "").select(
         folded("currency").alias("_currency"), folded("country").alias("_country"), trimmed("currency").alias("currency"),
         trimmed("country").alias("country"), calendar_day("date").alias("date"), "exchange_rate",
@@ -81,8 +83,9 @@ def repair_panel(panel: DataFrame) -> DataFrame:
     rates = rows.groupBy(*_FOLDED, "date").agg(F.expr("avg(DISTINCT exchange_rate)").alias("exchange_rate"))
     named = changes_and_averages(rates, _FOLDED)
     for name in ("currency", "country"):
-        named = named.join(_usual_spelling(rows, name), list(_FOLDED))
+        # Every series has a spelling; as a left join, Spark leaves it out where the name is not asked for.
+        named = named.join(_usual_spelling(rows, name), list(_FOLDED), "left")
     return named.select(
         "date", "currency", "country", "exchange_rate", "pct_change_1d", "pct_change_7d", "pct_change_30d",
-        "rolling_7d_vol", "rolling_30d_avg",
+        "rolling_7d_vol", "rolling_30d_avg", *(_FOLDED if with_series else ()),
     )

@@ -29,7 +29,7 @@ def panel_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored run and day: positions, return, running value and drawdown."""
-    return earnings.backtest(predictions_merge(spark, data_dir), repair_panel(tables.panel(spark, data_dir)))
+    return earnings.backtest(predictions_merge(spark, data_dir), repair_panel(tables.panel(spark, data_dir), with_series=True))
 
 
 def feature_update_job(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:

@@ -60,6 +60,27 @@ def test_backtest_by_hand(spark):
     assert [r.drawdown for r in found] == pytest.approx([0, 10, 1, 1])
 
 
+def test_backtest_shuffles_a_repaired_panel_once_by_series(spark):
+    panel = spark.createDataFrame([rate(n, "ABC", "Arland", 100.0 + n % 3) for n in range(9)] * 2, PANEL_SCHEMA)
+
+    def predicted(n: int, currency: str | None, country: str | None) -> tuple:
+        at = datetime.datetime(2024, 1, 1 + n)
+        return 1, at, at, currency, country, None, 0.9
+
+    series = [("ABC", "Arland"), (" abc", "ARLAND "), ("ABC", None), (None, "Arland"), (None, None), ("", "Arland")]
+    rows = [predicted(n, *names) for n in range(9) for names in series] * 2
+    predictions = spark.createDataFrame(rows, PREDICTIONS_SCHEMA)
+    earned = backtest(predictions, repair_panel(panel, with_series=True))
+    plan = earned._jdf.queryExecution().executedPlan().toString().splitlines()
+    union = next(i for i, line in enumerate(plan) if line.endswith("Union"))
+    window = max(i for i in range(union) if "Window [last(_row" in plan[i])
+    assert not any("Exchange" in line for line in plan[window:union])
+    found = sorted(earned.collect())
+    # Repeated rows and both spellings of the series each count; missing names belong to no series.
+    assert [(r.n_positions, r.date) for r in found] == [(4, DAY + datetime.timedelta(days=n)) for n in range(8)]
+    assert found == sorted(backtest(predictions, repair_panel(panel)).collect())
+
+
 def test_changes_turn_the_old_table_into_the_new_one(spark):
     rng = random.Random(6)
 
