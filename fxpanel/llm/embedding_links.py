op5: compare rows of a cell's lower neighbour only in their own cell

Symptom: The search for near-duplicate vectors spends most of its CPU time on comparing vectors within cells.
Evidence: Each cell also holds the rows of the cell below. These were compared with each other there again, and the pairs found were then thrown away.
Fix: Only rows that have their home in the cell are compared, with each other and with those of the cell below.
Effect: at 0.6 GB of input CPU 258 -> 240 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 7122 -> 4052 s, shuffle 40.60 -> 40.60 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 182 -> 166 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 0.6 GB of input CPU 282 -> 249 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -68,6 +68,21 @@ def _place(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.Reco
                 yield pa.RecordBatch.from_arrays(columns, ["id", "vector", "size", "block", "home"])
 
 
+def tiles(along: np.ndarray, residents: int, reach: float) -> Iterator[tuple[slice, slice]]:
+    """Sets of rows to compare.  The first ``residents`` rows have their home in the
+    cell, the others in the one below; ``along`` is ascending in both.  Rows of the
+    cell below are left to their own cell, so only residents have the first place."""
+    for start in range(0, residents, ROWS_AT_ONCE):
+        end = min(start + ROWS_AT_ONCE, residents)
+        low, high = along[start] - reach, along[end - 1] + reach
+        upto = np.searchsorted(along[:residents], high, side="right")
+        first = residents + np.searchsorted(along[residents:], low)
+        last = residents + np.searchsorted(along[residents:], high, side="right")
+        for one, other in ((start, upto), (first, last)):
+            for at in range(int(one), int(other), ROWS_AT_ONCE):
+                yield slice(start, end), slice(at, min(at + ROWS_AT_ONCE, int(other)))
+
+
 def compare_cell(table: pa.Table, cosine: float) -> pa.RecordBatch:
     """All links that count in one cell: for each linked vector the number of
     its links and the smallest id that it reaches here."""
@@ -78,11 +93,11 @@ def compare_cell(table: pa.Table, cosine: float) -> pa.RecordBatch:
     starts = np.arange(0, size, BLOCK_DIMS)
     shares = block_shares(size, cosine)
     # Along the block's second axis the rows are in order, so each set of rows
-    # is compared with those that follow within reach only.
+    # is compared with those within reach only.
     axis = min(starts[block] + 1, size - 1)
-    order = np.argsort(turned[:, axis], kind="stable")
-    ids, home, own, unit, turned = (part[order] for part in (ids, home, own, unit, turned))
-    ends = np.searchsorted(turned[:, axis], turned[:, axis] + np.sqrt(shares[block]) + SLACK, side="right")
+    order = np.lexsort((turned[:, axis], home != cell))
+    residents = int((home == cell).sum())
+    ids, own, unit, turned = (part[order] for part in (ids, own, unit, turned))
     here = turned[:, starts[block] : starts[block] + BLOCK_DIMS]
     norms, ones = (here**2).sum(axis=1, keepdims=True), np.ones((len(ids), 1))
     # One product of these gives all squared distances in the block.
@@ -90,19 +105,15 @@ def compare_cell(table: pa.Table, cosine: float) -> pa.RecordBatch:
     other_side = np.hstack([here, ones, norms]).astype(np.float32)
     links = np.zeros(len(ids), np.int64)
     label = np.arange(len(ids))
-    tiles = (
-        (at, to) for at in range(0, len(ids), ROWS_AT_ONCE)
-        for to in range(at, int(ends[min(at + ROWS_AT_ONCE, len(ids)) - 1]), ROWS_AT_ONCE)
-    )
-    for at, to in tiles:
-        apart = one_side[at : at + ROWS_AT_ONCE] @ other_side[to : to + ROWS_AT_ONCE].T
+    for some, others in tiles(turned[:, axis], residents, np.sqrt(shares[block]) + SLACK):
+        apart = one_side[some] @ other_side[others].T
         left, right = np.divmod(np.flatnonzero(apart.ravel() <= shares[block] + SLACK), apart.shape[1])
-        left, right = left + at, right + to
-        keep = (left < right) & (np.maximum(home[left], home[right]) == cell)
+        left, right = left + some.start, right + others.start
+        keep = left < right
         keep &= (own[left] != own[right]) == (split[0] != split[1])
         left, right = left[keep], right[keep]
-        for some in range(0, len(left), 100_000):
-            a, b = left[some : some + 100_000], right[some : some + 100_000]
+        for at in range(0, len(left), 100_000):
+            a, b = left[at : at + 100_000], right[at : at + 100_000]
             close = np.einsum("ij,ij->i", unit[a], unit[b]) >= cosine
             a, b = a[close], b[close]
             within = np.add.reduceat((turned[a] - turned[b]) ** 2, starts, axis=1) <= shares

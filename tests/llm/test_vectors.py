@@ -39,3 +39,15 @@ def test_links_across_a_whole_cell(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(turned @ embedding_links.rotation(size).T)]
     found = embedding_links.link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), 0.95)
     assert [row.n_links for row in found.collect()] == [1, 1]
+
+
+def test_rows_of_the_cell_below_are_not_compared_with_each_other(monkeypatch):
+    monkeypatch.setattr(embedding_links, "ROWS_AT_ONCE", 4)
+    draw = np.random.default_rng(5)
+    for residents, guests in ((23, 31), (9, 0), (0, 12)):
+        along = np.concatenate([np.sort(draw.standard_normal(n)) for n in (residents, guests)])
+        met = [(a, b) for some, others in embedding_links.tiles(along, residents, 0.3)
+               for a in range(some.start, some.stop) for b in range(others.start, others.stop) if a < b]
+        near = {(a, b) for a in range(residents) for b in range(a + 1, len(along)) if abs(along[a] - along[b]) <= 0.3}
+        assert len(met) == len(set(met)) and near <= set(met)
+        assert all(a < residents for a, _ in met)
